@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastery.operators import analytics
+from roastery.operators import analytics, sketches
 from roastery.plans.layers import RAW, Warehouse
 from roastery.plans.models import DEFAULT_AS_OF, warehouse_from_folder
 from roastery.session import new_work_dir
@@ -91,3 +91,22 @@ def order_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.replace("quarantine", "order_lines", invalid)
     wh.replace(RAW, "orders", valid)
     return wh.read("quarantine", "order_lines")
+
+
+# --- approximate aggregates and sampling ----------------------------------------------
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_monthly_distinct_customers(warehouse_from_folder(spark, source_dir)["stg_orders"])
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_top_products(SourceFolder(spark, source_dir).order_lines)
+
+
+def approx_monthly_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_monthly_sales_quantiles(warehouse_from_folder(spark, source_dir)["int_orders_enriched"])
+
+
+def sampled_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.sampled_order_audit(warehouse_from_folder(spark, source_dir)["stg_orders"], seed=17, k=20)
