@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastery.operators import history
+from roastery.operators import history, identity
 from roastery.plans.layers import Warehouse
 from roastery.plans.models import warehouse_from_folder
 from roastery.session import new_work_dir
@@ -64,3 +64,11 @@ def customer_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Differences between the customer table and the table after the change feed is merged."""
     src = SourceFolder(spark, source_dir)
     return history.snapshot_diff(src.customers, history.cdc_merge(src.customers, src.customer_updates))
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.identity_clusters(SourceFolder(spark, source_dir).customers)
+
+
+def duplicate_customer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.duplicate_candidates(SourceFolder(spark, source_dir).customers)
