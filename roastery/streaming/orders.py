@@ -5,14 +5,12 @@ Order-line files land in a folder as the source system exports them, roughly in
 
 * ``start_raw_ingest``  -- typed lines into the raw layer through the Parquet file sink,
   whose commit log makes each micro-batch's files visible exactly once, across restarts.
-* ``TouchedKeyMart``    -- keeps a mart (daily profitability or monthly roast sales)
-  equal to its batch definition over all lines so far.  Each micro-batch stores its
-  lines idempotently (partitions keyed by order month and batch id, overwritten on
-  replay), then recomputes only the days or months the batch touched, reading just
-  the stored months concerned, and overwrites just those mart partitions.  The
-  touched keys are bounded by the calendar, not by the number of lines.  Late
-  lines, however late, update their own period; distinct order counts stay exact
-  across micro-batches.
+* ``IncrementalMart``   -- keeps a mart (daily profitability or monthly roast sales)
+  equal to its batch definition over all lines so far.  Each micro-batch adds its
+  own sums to the keys it touched and counts only order ids not counted before,
+  reading just the stored order ids of the months it touches; late lines, however
+  late, update their own day or month, and distinct counts stay exact across
+  micro-batches.  Storage is merge-on-read and replays are idempotent.
 * ``watermarked_daily_counts`` -- an event-time aggregation with a watermark that
   finalises days and drops lines that arrive too late.
 """
@@ -20,8 +18,9 @@ Order-line files land in a folder as the source system exports them, roughly in
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -82,58 +81,116 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-class TouchedKeyMart:
-    """A mart kept equal to its batch definition by recomputing the periods each micro-batch touches.
+@dataclass(frozen=True)
+class MartSpec:
+    """What an incrementally kept mart computes from enriched order lines.
 
-    ``period`` maps staged lines to the mart's partition key (order day or month);
-    ``build`` computes mart rows from enriched lines.
+    ``keys``: output key columns and their expressions; ``sums``: measure columns,
+    the expression summed and the published type; ``distinct``: the column counting
+    distinct order ids per key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        stg_products: DataFrame,
-        line_store: str,
-        mart_dir: str,
-        mart_schema: T.StructType,
-        period: Callable[[DataFrame], F.Column],
-        key: str,
-        build: Callable[[DataFrame], DataFrame],
-    ):
+    keys: tuple[tuple[str, Callable[[], F.Column]], ...]
+    sums: tuple[tuple[str, Callable[[], F.Column], str], ...]
+    distinct: str
+    schema: T.StructType
+
+
+class IncrementalMart:
+    """A mart kept equal to its batch definition over all lines seen, one batch at a time.
+
+    A batch contributes its own sums; NULL-aware addition (``sum`` skips NULLs and is
+    NULL only when every input is) keeps them exact.  Distinct order counts stay
+    exact through a store of the (key, order_id) pairs already counted: only pairs
+    not yet stored add to the count.  The pair store is partitioned by order month
+    and batch, so a batch reads just the months it touches.
+
+    Storage is merge-on-read: each batch writes the new rows of the keys it touched as
+    one version (a partition keyed by batch id) and readers take each key's newest
+    version.  Keys a batch did not touch are never rewritten.  A replayed batch reads
+    only versions and pairs of earlier batches and overwrites its own partitions, so
+    replays after a failure neither lose nor double anything.
+    """
+
+    def __init__(self, spark: SparkSession, stg_products: DataFrame, root: str, spec: MartSpec):
         self.spark = spark
         self.stg_products = stg_products
-        self.line_store = line_store
-        self.mart_dir = mart_dir
-        self.mart_schema = mart_schema
-        self.period = period
-        self.key = key
-        self.build = build
+        self.pairs_dir = f"{root}/counted_orders"
+        self.mart_dir = f"{root}/versions"
+        self.spec = spec
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = staging.stg_orders(apply_type_hints(batch, ORDER_HINTS))
-        lines = lines.withColumns({PERIOD: month_start("order_date"), BATCH: F.lit(batch_id)})
-        _overwrite_partitions(lines, self.line_store, PERIOD, BATCH)
-        touched = lines.select(self.period(lines).alias("k"), F.col(PERIOD)).distinct().collect()
-        if not touched:
-            return
-        stored = self.spark.read.schema(self._line_schema()).parquet(self.line_store)
-        subset = stored.where(_any_of(F.col(PERIOD), {r[PERIOD] for r in touched}))
-        subset = subset.where(_any_of(self.period(subset), {r["k"] for r in touched})).drop(PERIOD, BATCH)
-        rows = self.build(marts.int_orders_enriched(subset, self.stg_products))
-        _overwrite_partitions(rows, self.mart_dir, self.key)
+    @property
+    def key_names(self) -> list[str]:
+        return [k for k, _ in self.spec.keys]
 
-    def _line_schema(self) -> T.StructType:
+    def _pairs_schema(self) -> T.StructType:
+        key_fields = [self.spec.schema[k] for k in self.key_names]
         return T.StructType(
-            [
-                T.StructField("order_id", T.StringType()),
-                T.StructField("customer_id", T.StringType()),
-                T.StructField("product_id", T.StringType()),
-                T.StructField("order_date", T.DateType()),
-                T.StructField("quantity", T.IntegerType()),
-                T.StructField(PERIOD, T.DateType()),
-                T.StructField(BATCH, T.LongType()),
-            ]
+            [*key_fields, T.StructField("order_id", T.StringType()), T.StructField(PERIOD, T.DateType()),
+             T.StructField(BATCH, T.LongType())]
+        )
+
+    def _versions(self) -> DataFrame:
+        schema = T.StructType(self.spec.schema.fields + [T.StructField(BATCH, T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.mart_dir)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        ranked = versions.withColumn("_newest", F.max(BATCH).over(Window.partitionBy(*self.key_names)))
+        return ranked.where(F.col(BATCH) == F.col("_newest")).drop("_newest")
+
+    def _same_keys(self, left: DataFrame, right: DataFrame) -> F.Column:
+        cond = None
+        for k in self.key_names:
+            term = left[k].eqNullSafe(right[k])
+            cond = term if cond is None else cond & term
+        return cond
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        lines = marts.int_orders_enriched(staging.stg_orders(apply_type_hints(batch, ORDER_HINTS)), self.stg_products)
+        keyed = lines.select(
+            *[expr().alias(k) for k, expr in self.spec.keys],
+            "order_id",
+            *[expr().alias(name) for name, expr, _ in self.spec.sums],
+            month_start("order_date").alias(PERIOD),
+        )
+        months = [r[PERIOD] for r in keyed.select(PERIOD).distinct().collect()]
+        if not months:
+            return
+        batch_sums = keyed.groupBy(*self.key_names).agg(*[F.sum(n).alias(n) for n, _, _ in self.spec.sums])
+        pairs = keyed.where(F.col("order_id").isNotNull()).select(*self.key_names, "order_id", PERIOD).distinct()
+        if self._has(self.pairs_dir):
+            counted = self.spark.read.schema(self._pairs_schema()).parquet(self.pairs_dir).where(
+                _any_of(F.col(PERIOD), set(months)) & (F.col(BATCH) < batch_id)
+            )
+            cond = self._same_keys(pairs, counted) & (pairs["order_id"] == counted["order_id"])
+            pairs = pairs.join(counted, cond, "left_anti")
+        _overwrite_partitions(pairs.withColumn(BATCH, F.lit(batch_id)), self.pairs_dir, PERIOD, BATCH)
+        new_orders = (
+            self.spark.read.schema(self._pairs_schema()).parquet(self.pairs_dir)
+            .where(_any_of(F.col(PERIOD), set(months)) & (F.col(BATCH) == batch_id))
+            .groupBy(*self.key_names).agg(F.count(F.lit(1)).alias(self.spec.distinct))
+        )
+        parts = [batch_sums, new_orders]
+        if self._has(self.mart_dir):
+            prior = self._newest(self._versions().where(F.col(BATCH) < batch_id)).drop(BATCH)
+            touched = batch_sums.select(*self.key_names)
+            parts.append(prior.join(touched, self._same_keys(prior, touched), "left_semi"))
+        stacked = parts[0]
+        for part in parts[1:]:
+            stacked = stacked.unionByName(part, allowMissingColumns=True)
+        merged = stacked.groupBy(*self.key_names).agg(
+            *[F.sum(n).cast(t).alias(n) for n, _, t in self.spec.sums],
+            F.coalesce(F.sum(self.spec.distinct), F.lit(0)).cast("bigint").alias(self.spec.distinct),
         )
+        out = merged.select(*self.spec.schema.names).withColumn(BATCH, F.lit(batch_id))
+        _overwrite_partitions(out.coalesce(1), self.mart_dir, BATCH)
+
+    def _has(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
 
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -144,8 +201,12 @@ class TouchedKeyMart:
         )
 
     def read(self) -> DataFrame:
-        """The mart as currently stored, columns in their published order."""
-        return self.spark.read.schema(self.mart_schema).parquet(self.mart_dir).select(*self.mart_schema.names)
+        """The mart: each key's newest version, columns in their published order."""
+        return self._newest(self._versions()).select(*self.spec.schema.names)
+
+    def compact(self, target: str) -> None:
+        """Write the current mart as one snapshot (for readers that cannot merge versions)."""
+        self.read().write.mode("overwrite").parquet(target)
 
 
 DAILY_SCHEMA = T.StructType(
@@ -167,23 +228,35 @@ MONTHLY_SCHEMA = T.StructType(
     ]
 )
 
+DAILY_SPEC = MartSpec(
+    keys=(("order_date", lambda: F.col("order_date")),),
+    sums=(
+        ("total_daily_sales", lambda: F.col("total_sales"), "decimal(38,2)"),
+        ("total_daily_quantity", lambda: F.col("quantity"), "bigint"),
+        ("total_daily_profit", lambda: F.col("profit"), "decimal(38,2)"),
+    ),
+    distinct="total_daily_orders",
+    schema=DAILY_SCHEMA,
+)
+MONTHLY_SPEC = MartSpec(
+    keys=(("sales_month", lambda: month_start("order_date")), ("roast_type", lambda: F.col("roast_type"))),
+    sums=(
+        ("total_quantity_sold", lambda: F.col("quantity"), "bigint"),
+        ("total_monthly_sales", lambda: F.col("total_sales"), "decimal(38,2)"),
+    ),
+    distinct="number_of_orders",
+    schema=MONTHLY_SCHEMA,
+)
+
 
-def daily_sales_mart(spark: SparkSession, stg_products: DataFrame, root: str) -> TouchedKeyMart:
-    """Daily profitability, recomputed per touched order day."""
-    return TouchedKeyMart(
-        spark, stg_products, f"{root}/lines", f"{root}/agg_daily_profitability", DAILY_SCHEMA,
-        period=lambda df: F.col("order_date"), key="order_date",
-        build=lambda enriched: marts.agg_daily_profitability(enriched),
-    )
+def daily_sales_mart(spark: SparkSession, stg_products: DataFrame, root: str) -> IncrementalMart:
+    """Daily profitability kept incrementally (per-line profit, as the batch mart)."""
+    return IncrementalMart(spark, stg_products, root, DAILY_SPEC)
 
 
-def monthly_roast_mart(spark: SparkSession, stg_products: DataFrame, root: str) -> TouchedKeyMart:
-    """Monthly sales per roast, recomputed per touched month (all roasts of the month)."""
-    return TouchedKeyMart(
-        spark, stg_products, f"{root}/lines", f"{root}/agg_monthly_sales", MONTHLY_SCHEMA,
-        period=lambda df: month_start("order_date"), key="sales_month",
-        build=lambda enriched: marts.agg_monthly_sales(enriched),
-    )
+def monthly_roast_mart(spark: SparkSession, stg_products: DataFrame, root: str) -> IncrementalMart:
+    """Monthly sales per roast kept incrementally."""
+    return IncrementalMart(spark, stg_products, root, MONTHLY_SPEC)
 
 
 def _event_time(order_date: F.Column) -> F.Column:
