@@ -6,8 +6,9 @@ reports each check's failure count, severity and status.
 
 Plan notes:
 
-* Not-null checks on one table are fused into a single aggregate of ``count_if``
-  expressions, so each table is scanned once for all its columns.
+* Not-null checks and row-level hand-written checks on one table are fused into a
+  single aggregate of ``count_if`` expressions, so the suite passes over each table
+  once for all of them.
 * Statistics of the outlier check are uncorrelated scalar subqueries: Spark runs the
   one-row aggregate first and filters with its values, with no join.
 * Key checks are anti joins against the distinct parent keys; NULL child keys are
@@ -127,17 +128,47 @@ def relationship_violations(fct_orders: DataFrame, dim_products: DataFrame) -> D
 
 # --- hand-written checks -------------------------------------------------------------
 
+# Row-level hand-written checks: (check name, table, predicate of a violating row).
+# The predicate takes the run date; a NULL predicate counts as passing.
+
+
+def _tier_wrong(as_of=None) -> Column:
+    flag, tier = F.col("has_loyalty_card"), F.col("customer_tier")
+    return (flag & (tier != F.lit(LOYAL_TIER))) | (~flag & (tier != F.lit(STANDARD_TIER)))
+
+
+def _future(as_of=None) -> Column:
+    cutoff = F.current_date() if as_of is None else date_lit(as_of)
+    return F.col("order_date") > cutoff
+
+
+ROW_CHECKS: tuple[tuple[str, str, Callable], ...] = (
+    ("dq_lifetime_date_order", "agg_customer_product_lifetime",
+     lambda d=None: F.col("first_purchase_date") > F.col("last_purchase_date")),
+    ("dq_daily_non_negative", "agg_daily_profitability",
+     lambda d=None: _any_negative("total_daily_sales", "total_daily_quantity", "total_daily_profit", "total_daily_orders")),
+    ("dq_monthly_non_negative", "agg_monthly_sales",
+     lambda d=None: _any_negative("number_of_orders", "total_quantity_sold", "total_monthly_sales")),
+    ("dq_tier_logic", "dim_customers", _tier_wrong),
+    ("dq_product_non_negative", "dim_products", lambda d=None: _any_negative("unit_price", "price_per_100g", "profit")),
+    ("dq_cohort_period", "fct_customer_cohorts", lambda d=None: F.col("cohort_period") < 0),
+    ("dq_sales_consistent", "int_orders_enriched",
+     lambda d=None: F.col("total_sales") != F.col("quantity") * F.col("unit_price")),
+    ("dq_future_orders", "stg_orders", _future),
+    ("dq_unit_price", "stg_products", lambda d=None: F.col("unit_price") < 0),
+    ("dq_profit_margin", "stg_products", lambda d=None: F.col("profit") >= F.col("unit_price")),
+)
+_ROW_CHECK = {name: (table, pred) for name, table, pred in ROW_CHECKS}
+
 
 def lifetime_date_order(agg_customer_product_lifetime: DataFrame) -> DataFrame:
-    return agg_customer_product_lifetime.where(F.col("first_purchase_date") > F.col("last_purchase_date")).select(
+    return agg_customer_product_lifetime.where(_ROW_CHECK["dq_lifetime_date_order"][1]()).select(
         "customer_id", "first_purchase_date", "last_purchase_date"
     )
 
 
 def daily_non_negative(agg_daily_profitability: DataFrame) -> DataFrame:
-    return agg_daily_profitability.where(
-        _any_negative("total_daily_sales", "total_daily_quantity", "total_daily_profit", "total_daily_orders")
-    )
+    return agg_daily_profitability.where(_ROW_CHECK["dq_daily_non_negative"][1]())
 
 
 def daily_profit_outliers(agg_daily_profitability: DataFrame, k: float = 3.0) -> DataFrame:
@@ -155,13 +186,11 @@ def daily_profit_outliers(agg_daily_profitability: DataFrame, k: float = 3.0) ->
 
 
 def monthly_non_negative(agg_monthly_sales: DataFrame) -> DataFrame:
-    return agg_monthly_sales.where(_any_negative("number_of_orders", "total_quantity_sold", "total_monthly_sales"))
+    return agg_monthly_sales.where(_ROW_CHECK["dq_monthly_non_negative"][1]())
 
 
 def tier_logic(dim_customers: DataFrame) -> DataFrame:
-    flag, tier = F.col("has_loyalty_card"), F.col("customer_tier")
-    wrong = (flag & (tier != F.lit(LOYAL_TIER))) | (~flag & (tier != F.lit(STANDARD_TIER)))
-    return dim_customers.where(wrong).select("customer_id", "has_loyalty_card", "customer_tier")
+    return dim_customers.where(_tier_wrong()).select("customer_id", "has_loyalty_card", "customer_tier")
 
 
 def date_gaps(dim_date: DataFrame, date_col: str = "date_day", partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -178,13 +207,13 @@ def date_gaps(dim_date: DataFrame, date_col: str = "date_day", partition_by: tup
 
 
 def product_non_negative(dim_products: DataFrame) -> DataFrame:
-    return dim_products.where(_any_negative("unit_price", "price_per_100g", "profit")).select(
+    return dim_products.where(_ROW_CHECK["dq_product_non_negative"][1]()).select(
         "product_id", "unit_price", "price_per_100g", "profit"
     )
 
 
 def cohort_period(fct_customer_cohorts: DataFrame) -> DataFrame:
-    return fct_customer_cohorts.where(F.col("cohort_period") < 0).select(
+    return fct_customer_cohorts.where(_ROW_CHECK["dq_cohort_period"][1]()).select(
         "customer_id", "sales_month", "first_order_date", "cohort_period"
     )
 
@@ -196,24 +225,22 @@ def order_customer_integrity(fct_orders: DataFrame, dim_customers: DataFrame) ->
 
 
 def sales_consistent(int_orders_enriched: DataFrame) -> DataFrame:
-    expected = F.col("quantity") * F.col("unit_price")
-    return int_orders_enriched.where(F.col("total_sales") != expected).select(
+    return int_orders_enriched.where(_ROW_CHECK["dq_sales_consistent"][1]()).select(
         "order_id", "total_sales", "quantity", "unit_price"
     )
 
 
 def future_orders(stg_orders: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    cutoff = F.current_date() if as_of is None else date_lit(as_of)
-    return stg_orders.where(F.col("order_date") > cutoff).select("order_id", "order_date")
+    return stg_orders.where(_future(as_of)).select("order_id", "order_date")
 
 
 def unit_price(stg_products: DataFrame) -> DataFrame:
     """Products with a negative price; a zero price passes."""
-    return stg_products.where(F.col("unit_price") < 0).select("product_id", "unit_price")
+    return stg_products.where(_ROW_CHECK["dq_unit_price"][1]()).select("product_id", "unit_price")
 
 
 def profit_margin(stg_products: DataFrame) -> DataFrame:
-    return stg_products.where(F.col("profit") >= F.col("unit_price")).select("product_id", "unit_price", "profit")
+    return stg_products.where(_ROW_CHECK["dq_profit_margin"][1]()).select("product_id", "unit_price", "profit")
 
 
 def duplicate_email(stg_customers: DataFrame) -> DataFrame:
@@ -236,27 +263,23 @@ class Check:
     severity: str = "error"
 
 
-HAND_WRITTEN_CHECKS: tuple[Check, ...] = (
-    Check("dq_lifetime_date_order", "agg_customer_product_lifetime",
-          lambda t, d: lifetime_date_order(t["agg_customer_product_lifetime"])),
-    Check("dq_daily_non_negative", "agg_daily_profitability",
-          lambda t, d: daily_non_negative(t["agg_daily_profitability"])),
+# Hand-written checks that group, join or compare rows, run as their own branches.
+SET_CHECKS: tuple[Check, ...] = (
     Check("dq_daily_profit_outliers", "agg_daily_profitability",
           lambda t, d: daily_profit_outliers(t["agg_daily_profitability"]), "warn"),
-    Check("dq_monthly_non_negative", "agg_monthly_sales", lambda t, d: monthly_non_negative(t["agg_monthly_sales"])),
-    Check("dq_tier_logic", "dim_customers", lambda t, d: tier_logic(t["dim_customers"])),
     Check("dq_date_gaps", "dim_date", lambda t, d: date_gaps(t["dim_date"])),
-    Check("dq_product_non_negative", "dim_products", lambda t, d: product_non_negative(t["dim_products"])),
-    Check("dq_cohort_period", "fct_customer_cohorts", lambda t, d: cohort_period(t["fct_customer_cohorts"])),
     Check("dq_order_customer_integrity", "fct_orders",
           lambda t, d: order_customer_integrity(t["fct_orders"], t["dim_customers"])),
-    Check("dq_sales_consistent", "int_orders_enriched", lambda t, d: sales_consistent(t["int_orders_enriched"])),
-    Check("dq_future_orders", "stg_orders", lambda t, d: future_orders(t["stg_orders"], d)),
-    Check("dq_unit_price", "stg_products", lambda t, d: unit_price(t["stg_products"])),
-    Check("dq_profit_margin", "stg_products", lambda t, d: profit_margin(t["stg_products"])),
     Check("dq_duplicate_email", "stg_customers", lambda t, d: duplicate_email(t["stg_customers"])),
 )
 
+# Report order of the hand-written checks.
+HAND_WRITTEN_ORDER = (
+    "dq_lifetime_date_order", "dq_daily_non_negative", "dq_daily_profit_outliers", "dq_monthly_non_negative",
+    "dq_tier_logic", "dq_date_gaps", "dq_product_non_negative", "dq_cohort_period", "dq_order_customer_integrity",
+    "dq_sales_consistent", "dq_future_orders", "dq_unit_price", "dq_profit_margin", "dq_duplicate_email",
+)
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -274,25 +297,37 @@ def _report_row(check: str, table: str, severity: str, failures: DataFrame) -> D
     )
 
 
+def _row_level_counts(tables: dict[str, DataFrame], as_of: dt.date) -> list[DataFrame]:
+    """One aggregate per table holding all its not-null and row-level check counts."""
+    per_table: dict[str, list[tuple[str, Column]]] = {}
+    for table, cols in NOT_NULL_COLUMNS:
+        for c in cols:
+            per_table.setdefault(table, []).append((f"not_null_{table}_{c}", F.col(c).isNull()))
+    for name, table, pred in ROW_CHECKS:
+        per_table.setdefault(table, []).append((name, pred(as_of)))
+    parts = []
+    for table, checks in per_table.items():
+        names = [n for n, _ in checks]
+        counts = tables[table].agg(*[F.count_if(cond).cast("bigint").alias(n) for n, cond in checks])
+        parts.append(
+            counts.unpivot([], names, "check_name", "failures").select(
+                "check_name", F.lit(table).alias("table_name"), F.lit("error").alias("severity"), "failures"
+            )
+        )
+    return parts
+
+
 def suite_report(tables: dict[str, DataFrame], as_of: dt.date | str) -> DataFrame:
     """All 70 checks as one DataFrame: check_name, table_name, severity, failures, status.
 
     Declared checks are named ``kind_table_column``; hand-written ones by their own
-    name.  A failing check does not stop the others: every count is computed in the
-    same job and graded afterwards (pass at zero, otherwise warn or fail).
+    name.  The not-null checks and row-level hand-written checks of a table are one
+    aggregate over that table; grouped and joined checks are their own branches.  A
+    failing check does not stop the others: every count is computed in the same job
+    and graded afterwards (pass at zero, otherwise warn or fail).
     """
     as_of_d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
-    parts: list[DataFrame] = []
-
-    nulls = not_null_counts(tables)
-    parts.append(
-        nulls.select(
-            F.concat(F.lit("not_null_"), F.col("table_name"), F.lit("_"), F.col("column_name")).alias("check_name"),
-            "table_name",
-            F.lit("error").alias("severity"),
-            F.col("null_rows").alias("failures"),
-        )
-    )
+    parts: list[DataFrame] = _row_level_counts(tables, as_of_d)
 
     declared_unique = unique_violations(tables)
     unique_counts = declared_unique.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
@@ -308,10 +343,20 @@ def suite_report(tables: dict[str, DataFrame], as_of: dt.date | str) -> DataFram
         )
     )
 
-    bad_values = accepted_values_violations(tables["dim_products"])
-    for table, col, _ in ACCEPTED_VALUES:
-        failures = bad_values.where(F.col("column_name") == col).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(_report_row(f"accepted_values_{table}_{col}", table, "error", failures))
+    bad = tables["dim_products"].agg(
+        *[
+            F.count_distinct(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*values), F.col(col))).alias(col)
+            for _, col, values in ACCEPTED_VALUES
+        ]
+    )
+    parts.append(
+        bad.unpivot([], [c for _, c, _ in ACCEPTED_VALUES], "column_name", "failures").select(
+            F.concat(F.lit("accepted_values_dim_products_"), F.col("column_name")).alias("check_name"),
+            F.lit("dim_products").alias("table_name"),
+            F.lit("error").alias("severity"),
+            F.col("failures").cast("bigint").alias("failures"),
+        )
+    )
 
     orphans = relationship_violations(tables["fct_orders"], tables["dim_products"])
     parts.append(
@@ -321,7 +366,7 @@ def suite_report(tables: dict[str, DataFrame], as_of: dt.date | str) -> DataFram
         )
     )
 
-    for check in HAND_WRITTEN_CHECKS:
+    for check in SET_CHECKS:
         failures = check.run(tables, as_of_d).agg(F.count(F.lit(1)).alias("failures"))
         parts.append(_report_row(check.name, check.table, check.severity, failures))
 
