@@ -10,9 +10,11 @@ lineage stays short and a lost executor recomputes one round at most.
 Duplicates: names within Levenshtein distance 2 in the same country and postcode.
 Instead of comparing every pair in a postcode, each name is cut into three
 segments; by the pigeonhole principle two names within distance 2 share one
-segment of one of them, unchanged and at most two positions away.  Names are
-joined on (country, postcode, partner length, segment number, segment text), so
-only pairs sharing a segment are compared, and ``levenshtein`` confirms them.
+segment of either of them, unchanged and at most two positions away, so it is
+enough to look for the segments of the longer (or equally long) name in the
+shorter one.  Names are joined on (country, postcode, partner length, segment
+number, segment text), so only pairs sharing a segment are compared, and
+``levenshtein`` confirms them.
 """
 
 from __future__ import annotations
@@ -126,7 +128,7 @@ def duplicate_candidates(customers: DataFrame, max_distance: int = 2) -> DataFra
 
     shifts = F.array(*[
         F.struct(F.lit(dl).alias("dl"), F.lit(i).alias("seg"), F.lit(dp).alias("dp"))
-        for dl in range(-2, 3) for i in range(3) for dp in range(-2, 3)
+        for dl in range(0, 3) for i in range(3) for dp in range(-2, 3)
     ])
     probes = names.select("customer_id", "name", "country_n", "postcode_n", "len", F.explode(shifts).alias("p"))
     partner_len = F.col("len") + F.col("p.dl")

@@ -136,3 +136,29 @@ def test_duplicates_on_made_up_edits(spark):
     df = spark.createDataFrame(rows, "customer_id string, customer_name string, country string, postcode string")
     got = {(r.id_a, r.id_b): (r.name_a, r.name_b, r.distance) for r in identity.duplicate_candidates(df).collect()}
     assert got == _brute_duplicates(rows)
+
+
+def test_duplicates_on_random_edits(spark):
+    # made-up names for the test: random base names with 0-3 random edits each
+    import random
+
+    rnd = random.Random(11)
+    letters = "abcdeéfgh "
+    rows = []
+    for i in range(120):
+        base = "".join(rnd.choice(letters) for _ in range(rnd.randrange(1, 12)))
+        for j in range(3):
+            name = list(base)
+            for _ in range(rnd.randrange(4)):
+                op = rnd.randrange(3)
+                pos = rnd.randrange(len(name) + 1)
+                if op == 0:
+                    name.insert(pos, rnd.choice(letters))
+                elif op == 1 and name:
+                    del name[min(pos, len(name) - 1)]
+                elif name:
+                    name[min(pos, len(name) - 1)] = rnd.choice(letters)
+            rows.append((f"R{i:03d}{j}", "".join(name) or "x", "Chile", f"P{i % 7}"))
+    df = spark.createDataFrame(rows, "customer_id string, customer_name string, country string, postcode string")
+    got = {(r.id_a, r.id_b): (r.name_a, r.name_b, r.distance) for r in identity.duplicate_candidates(df).collect()}
+    assert got == _brute_duplicates(rows)
