@@ -60,7 +60,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def build_session(app_name: str = "roastery", master: str | None = None, checkpoint: str | None = None) -> SparkSession:
+def scale_settings(
+    input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20, max_partitions: int = 100_000
+) -> dict[str, str]:
+    """Session settings sized for a given input volume and cluster.
+
+    Shuffle partitions start at one per ``target_partition_bytes`` of input (at least
+    twice the cores, at most ``max_partitions`` to keep map-output bookkeeping small),
+    so shuffle partitions fit in executor memory even before aggregation shrinks the
+    data; adaptive execution then coalesces small ones and splits skewed ones at run
+    time.  Scan splits use the same target size.  For 100 TB on 1000 executors of 8
+    cores this starts from the 100,000 cap.
+    """
+    partitions = min(max_partitions, max(2 * cores, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
+def build_session(
+    app_name: str = "roastery",
+    master: str | None = None,
+    checkpoint: str | None = None,
+    settings: dict[str, str] | None = None,
+) -> SparkSession:
     """A session with the settings the jobs are designed around.
 
     Adaptive execution re-plans joins at run time: a side whose measured size is under
@@ -77,6 +107,8 @@ def build_session(app_name: str = "roastery", master: str | None = None, checkpo
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    for key, value in (settings or {}).items():
+        builder = builder.config(key, value)
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
     spark = builder.getOrCreate()
