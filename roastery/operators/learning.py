@@ -19,7 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.dates import date_lit
-from roastery.session import cut_lineage
+from roastery.session import cut_lineage, new_work_dir
 
 # --- frequent product sets -------------------------------------------------------------
 
@@ -183,13 +183,20 @@ def churn_pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, scaler, model])
 
 
-def train_churn_model(fct_orders: DataFrame, cutoff: dt.date, holdout: bool = True):
-    """Fit on customers of the training folds; returns (model, held-out rows with label and features)."""
+def train_churn_model(fct_orders: DataFrame, cutoff: dt.date, holdout: bool = True, model_dir: str | None = None):
+    """Fit on customers of the training folds; returns (model, held-out rows with label and features).
+
+    The fitted pipeline is saved to ``model_dir`` (default: a new folder below the
+    shared checkpoint directory) and loaded back, so the scoring model is the stored
+    artifact, free of the in-memory training summary.
+    """
     data = churn_features(fct_orders, cutoff).join(churn_labels(fct_orders, cutoff), "customer_id")
     data = data.withColumn("_fold", holdout_fold(F.col("customer_id")))
     train = data.where(F.col("_fold") != 0) if holdout else data
-    model = churn_pipeline().fit(train)
-    return model, data.where(F.col("_fold") == 0)
+    fitted = churn_pipeline().fit(train)
+    path = model_dir or new_work_dir(fct_orders.sparkSession, "churn-model")
+    fitted.write().overwrite().save(path)
+    return PipelineModel.load(path), data.where(F.col("_fold") == 0)
 
 
 def score_churn(model, fct_orders: DataFrame, as_of: dt.date, active_since: dt.date) -> DataFrame:
