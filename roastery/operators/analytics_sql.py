@@ -160,3 +160,39 @@ FROM (SELECT *, list_filter([
         CASE WHEN CAST(order_date AS DATE) > DATE '2024-12-31' THEN 'future_date' END], lambda x: x IS NOT NULL) AS reasons
       FROM order_lines) q
 WHERE len(reasons) > 0"""
+
+
+# Source tables and their columns, with whether each column holds text.
+SOURCE_COLUMNS = {
+    "customers": [(c, True) for c in ("customer_id", "customer_name", "email", "phone_number", "address_line_1",
+                                      "city", "country", "postcode", "loyalty_card")],
+    "products": [("product_id", True), ("coffee_type", True), ("roast_type", True), ("size", False),
+                 ("unit_price", False), ("price_per_100g", False), ("profit", False)],
+    "order_lines": [("order_id", True), ("order_date", False), ("customer_id", True), ("product_id", True),
+                    ("quantity", False), ("customer_name", True), ("email", True), ("country", True),
+                    ("coffee_type", True), ("roast_type", True), ("size", False), ("unit_price", False),
+                    ("sales", False), ("recorded_at", False)],
+    "customer_updates": [("change_id", False), ("customer_id", True), ("op", True), ("changed_at", False)]
+    + [(c, True) for c in ("customer_name", "email", "phone_number", "address_line_1", "city", "country",
+                           "postcode", "loyalty_card")],
+    "price_changes": [("change_id", False), ("product_id", True), ("effective_at", False), ("unit_price", False),
+                      ("price_per_100g", False), ("profit", False), ("recorded_at", False)],
+}
+
+
+def _profile_row(table: str, col: str, text: bool) -> str:
+    lengths = (
+        f"CAST(min(length({col})) AS INTEGER) AS min_length, CAST(max(length({col})) AS INTEGER) AS max_length, "
+        f"CAST(count(*) FILTER (WHERE regexp_replace({col}, '^\\s+|\\s+$', '', 'g') = '') AS BIGINT) AS blank"
+        if text
+        else "CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length, CAST(NULL AS BIGINT) AS blank"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, count(*) - count({col}) AS nulls, "
+        f"count(DISTINCT {col}) AS distinct_values, {lengths} FROM {table}"
+    )
+
+
+RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_row(t, c, text) for t, cols in SOURCE_COLUMNS.items() for c, text in cols
+)
