@@ -11,6 +11,8 @@ whole-stage code.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,8 +90,28 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_names(df.columns))
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+}
+_DECIMAL = re.compile(r"decimal\((\d+),\s*(\d+)\)")
+
+
+def hint_type(name: str) -> T.DataType:
+    """The Spark type named by a hint (``string``, ``bigint``, ``decimal(38,9)``, ...)."""
+    found = _DECIMAL.fullmatch(name.strip().lower())
+    if found:
+        return T.DecimalType(int(found.group(1)), int(found.group(2)))
+    return _SIMPLE_TYPES[name.strip().lower()]
+
+
 def _hinted(col: Column, source_type: T.DataType, target: str) -> Column:
-    target_type = T._parse_datatype_string(target)
+    target_type = hint_type(target)
     if isinstance(source_type, (T.DoubleType, T.FloatType)):
         if isinstance(target_type, T.StringType):
             return size_text(col)

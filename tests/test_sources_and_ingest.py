@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+import zipfile
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
-
+from pyspark.sql import types as T
 from roastery.operators.raw import LOAD_ID, ROW_ID
-from roastery.plans.ingest import extract, ingest_tables, load_config
+from roastery.plans.ingest import IngestConfig, extract, ingest_tables, load_config
 from roastery.plans.layers import RAW, Warehouse
 from roastery.session import new_work_dir
 from roastery.sources import jdbc, workbook
+from roastery.sources.tables import SourceFolder
 
 
 def _url():
@@ -71,15 +72,11 @@ def test_config_is_read(tmp_path):
 def test_unreachable_source_fails_before_any_write(spark, tmp_path):
     wh = Warehouse(spark, new_work_dir(spark, "unreachable"))
     with pytest.raises(Exception):
-        from roastery.plans.ingest import IngestConfig
-
         extract(spark, IngestConfig(source=str(tmp_path / "no-such-folder")))
     assert not wh.exists(RAW, "orders")
 
 
 def test_ingest_writes_three_tables_with_one_load_id(spark, small_dir):
-    from roastery.sources.tables import SourceFolder
-
     src = SourceFolder(spark, small_dir)
     wh = Warehouse(spark, new_work_dir(spark, "one-load"))
     summary = {r.table_name: r.rows_loaded for r in ingest_tables(
@@ -95,8 +92,6 @@ def test_ingest_writes_three_tables_with_one_load_id(spark, small_dir):
 
 
 def test_ingest_requires_a_mode(spark, small_dir):
-    from roastery.sources.tables import SourceFolder
-
     wh = Warehouse(spark, new_work_dir(spark, "mode"))
     with pytest.raises(ValueError):
         ingest_tables(wh, {"customers": SourceFolder(spark, small_dir).customers}, "upsert")
@@ -113,8 +108,6 @@ def test_empty_source_loads_zero_rows(spark):
 
 def test_workbook_cells_decode(spark, tmp_path):
     # a made-up workbook for the test, with shared strings, inline strings, numbers, booleans and blanks
-    import zipfile
-
     path = tmp_path / "book.xlsx"
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     with zipfile.ZipFile(path, "w") as zf:
@@ -129,10 +122,10 @@ def test_workbook_cells_decode(spark, tmp_path):
                     '<row r="2"><c r="A2" t="s"><v>4</v></c><c r="B2"><v>3</v></c><c r="C2"><v>45292</v></c><c r="D2" t="b"><v>1</v></c></row>'
                     '<row r="3"><c r="A3" t="inlineStr"><is><t>SO-2</t></is></c><c r="D3" t="b"><v>0</v></c></row>'
                     '</sheetData></worksheet>')
-    schema = "`Order ID` string, Qty bigint, Day date, Paid boolean"
-    from pyspark.sql import types as T
-
-    parsed = T._parse_datatype_string(schema)
+    parsed = T.StructType([
+        T.StructField("Order ID", T.StringType()), T.StructField("Qty", T.LongType()),
+        T.StructField("Day", T.DateType()), T.StructField("Paid", T.BooleanType()),
+    ])
     rows = workbook.read_sheet(spark, str(tmp_path), "Orders", parsed).collect()
     assert sorted(map(tuple, rows), key=repr) == sorted(
         [("SO-1", 3, dt.date(2024, 1, 1), True), ("SO-2", None, None, False)], key=repr)
