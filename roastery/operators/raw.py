@@ -145,9 +145,9 @@ def apply_type_hints(df: DataFrame, hints: dict[str, str] | None) -> DataFrame:
 def stamp_lineage(df: DataFrame, load_id: str, table_tag: str) -> DataFrame:
     """Add ``_load_id`` (shared by the load) and ``_row_id`` (unique to the row).
 
-    The row id is the load id, the table tag and a per-partition sequence number,
-    so it stays unique for exactly repeated rows and is reproduced identically when a
-    lost task is recomputed from the same input split.
+    The row id is the load id, the table tag and Spark's partition-and-position
+    number, so it is unique across the load even for exactly repeated rows, and it
+    needs no coordination between tasks.
     """
     return df.withColumns(
         {
