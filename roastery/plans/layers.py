@@ -10,6 +10,8 @@ describe is committed.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,17 +76,14 @@ class Warehouse:
 
     def mark_done(self, run_id: str, kind: str, item: str, **details) -> None:
         """Record that ``item`` of ``kind`` finished in ``run_id`` (after its data is committed)."""
-        row = {"item": item, **{k: str(v) for k, v in details.items()}}
-        cols = list(row)
-        marker = self.spark.createDataFrame([tuple(row[c] for c in cols)], ", ".join(f"{c} string" for c in cols))
-        marker.coalesce(1).write.mode("overwrite").json(f"{self._marker_dir(run_id, kind)}/{item}")
+        record = json.dumps({"item": item, **{k: str(v) for k, v in details.items()}})
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(record).alias("value"))
+        marker.write.mode("overwrite").text(f"{self._marker_dir(run_id, kind)}/{item}")
 
     def done(self, run_id: str, kind: str) -> set[str]:
         """Items of ``kind`` recorded as finished in ``run_id``."""
         try:
-            markers = self.spark.read.json(f"{self._marker_dir(run_id, kind)}/*")
+            markers = self.spark.read.text(f"{self._marker_dir(run_id, kind)}/*").collect()
         except AnalysisException:
             return set()
-        if "item" not in markers.columns:
-            return set()
-        return {r["item"] for r in markers.select("item").distinct().collect()}
+        return {json.loads(r["value"])["item"] for r in markers}
