@@ -10,8 +10,8 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
-from roastery.operators.raw import LOAD_ID, ROW_ID
-from roastery.plans.ingest import IngestConfig, extract, ingest_tables, load_config
+from roastery.operators.raw import LOAD_ID, RAW_TABLES, ROW_ID, apply_type_hints
+from roastery.plans.ingest import DEFAULT_TABLES, IngestConfig, extract, ingest_tables, load_config
 from roastery.plans.layers import RAW, Warehouse
 from roastery.session import new_work_dir
 from roastery.sources import jdbc, workbook
@@ -132,3 +132,26 @@ def test_workbook_cells_decode(spark, tmp_path):
     names = [r.sheet for r in workbook.workbook_sheets(spark, str(tmp_path)).collect()]
     assert names == ["Orders"]
     assert os.path.exists(path)
+
+
+def test_ingest_from_a_database_equals_ingest_from_files(spark, small_dir):
+    src = SourceFolder(spark, small_dir)
+    url = _url()
+    for name in DEFAULT_TABLES:
+        jdbc.replace_table(src.table(name), url, name)
+    config = IngestConfig(source=url, slices={"order_lines": ("order_date", "timestamp", 4)})
+    extracted = extract(spark, config)
+    from_db = Warehouse(spark, new_work_dir(spark, "from-db"))
+    ingest_tables(from_db, extracted, "overwrite")
+    for raw_name, source_name in (("customers", "customers"), ("products", "products"), ("orders", "order_lines")):
+        got = from_db.read(RAW, raw_name).drop(LOAD_ID, ROW_ID)
+        want = apply_type_hints(src.table(source_name), RAW_TABLES[source_name][1])
+        keep = list(want.columns)
+        assert Counter(map(tuple, got.select(*keep).collect())) == Counter(map(tuple, want.select(*keep).collect()))
+
+
+def test_config_reads_slices(tmp_path):
+    cfg = tmp_path / "ingest.toml"
+    cfg.write_text('[source]\nlocation = "jdbc:derby:memory:x"\n[slices.order_lines]\ncolumn = "order_date"\n'
+                   'kind = "timestamp"\ncount = 6\n')
+    assert load_config(str(cfg)).slices == {"order_lines": ("order_date", "timestamp", 6)}
