@@ -5,37 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roastery.operators import history, identity
-from roastery.plans.layers import Warehouse
 from roastery.plans.models import warehouse_from_folder
 from roastery.session import new_work_dir
 from roastery.sources.tables import SourceFolder
+from roastery.streaming.customers import CustomerUpserts
 
-CUSTOMER_STATE = ("marts", "customer_state")
+def merge_feed_into_store(spark: SparkSession, root: str, base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge a change feed into the stored customer state under ``root``, created from ``base`` if absent.
 
-
-def merge_feed_into_store(wh: Warehouse, base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a change feed into the stored customer state, creating it from ``base`` if absent.
-
-    The state (rows, applied versions, tombstones) is rewritten as a new table
-    version; re-running with the same feed leaves it unchanged.
+    The state is versioned: a merge writes a new version and then records it, so a
+    stop at any point leaves the last recorded version intact, and re-running with
+    the same feed applies nothing new.
     """
-    layer, name = CUSTOMER_STATE
-    if wh.exists(layer, name):
-        state = wh.read(layer, name)
-    else:
-        wh.replace(layer, name, history.customer_state(base))
-        state = wh.read(layer, name)
-    merged = history.apply_changes(state, changes)
-    wh.replace(layer, f"{name}_next", merged)
-    wh.replace(layer, name, wh.read(layer, f"{name}_next"))
-    return history.current_customers(wh.read(layer, name))
+    return CustomerUpserts(spark, base, root).merge_feed(changes)
 
 
 def customer_cdc_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer table after the change feed is merged into a stored copy of it."""
     src = SourceFolder(spark, source_dir)
-    wh = Warehouse(spark, new_work_dir(spark, "cdc"))
-    return merge_feed_into_store(wh, src.customers, src.customer_updates)
+    return merge_feed_into_store(spark, new_work_dir(spark, "cdc"), src.customers, src.customer_updates)
 
 
 def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:

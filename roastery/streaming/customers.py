@@ -2,7 +2,9 @@
 
 Each micro-batch of changes is merged into the stored CDC state (rows, applied
 versions and tombstones).  States are written as numbered versions: batch n reads
-the newest committed version before n and writes version n, then records it.  A
+the newest committed version before n and writes version n, then records it with
+the highest change_id it applied.  The batch merge (``merge_feed``) uses the same
+store, applying only changes above that mark.  A
 replayed batch recomputes the same version from the same predecessor, and changes
 already reflected in the state lose to it, so redeliveries and restarts change
 nothing.
@@ -10,7 +12,11 @@ nothing.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,12 +42,24 @@ class CustomerUpserts:
     def _version_dir(self, version: int) -> str:
         return f"{self.root}/state/v={version}"
 
-    def _committed(self) -> list[int]:
+    def _commits(self) -> list[dict]:
         try:
-            rows = self.spark.read.json(f"{self.root}/commits").collect()
-        except Exception:
+            rows = self.spark.read.text(f"{self.root}/commits/*").collect()
+        except AnalysisException:
             return []
-        return sorted(int(r["version"]) for r in rows)
+        return sorted((json.loads(r["value"]) for r in rows), key=lambda c: c["version"])
+
+    def _committed(self) -> list[int]:
+        return [c["version"] for c in self._commits()]
+
+    def applied_change_id(self) -> int | None:
+        """The highest change_id merged into the stored state so far."""
+        ids = [c["max_change_id"] for c in self._commits() if c.get("max_change_id") is not None]
+        return max(ids) if ids else None
+
+    def next_version(self) -> int:
+        versions = self._committed()
+        return versions[-1] + 1 if versions else 0
 
     def _state_before(self, version: int) -> DataFrame:
         earlier = [v for v in self._committed() if v < version]
@@ -52,8 +70,21 @@ class CustomerUpserts:
     def process(self, changes: DataFrame, batch_id: int) -> None:
         merged = history.apply_changes(self._state_before(batch_id), changes)
         merged.write.mode("overwrite").parquet(self._version_dir(batch_id))
-        marker = self.spark.createDataFrame([(batch_id,)], "version bigint")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v={batch_id}")
+        top = changes.select(F.max("change_id")).first()[0]
+        record = json.dumps({"version": batch_id, "max_change_id": None if top is None else int(top)})
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(record).alias("value"))
+        marker.write.mode("overwrite").text(f"{self.root}/commits/v={batch_id}")
+
+    def merge_feed(self, changes: DataFrame) -> DataFrame:
+        """Merge the changes not yet applied (change_id above the stored mark) as the next version.
+
+        The feed is delivered in change_id order, so the mark is where a stopped or
+        repeated run resumes; redelivered copies of applied changes are skipped.
+        """
+        mark = self.applied_change_id()
+        pending = changes if mark is None else changes.where(F.col("change_id") > F.lit(mark))
+        self.process(pending, self.next_version())
+        return self.current()
 
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return (

@@ -86,3 +86,19 @@ def test_incremental_runs_repeat_and_resume_without_duplicates(spark, small_dir)
     got = Counter(map(tuple, incremental_orders(wh).select("order_id", "recorded_at", "quantity").collect()))
     want = Counter(map(tuple, lines.select("order_id", "recorded_at", "quantity").collect()))
     assert got == want
+
+
+def test_cdc_merge_resumes_from_the_applied_mark(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from roastery.operators.history import cdc_merge
+    from roastery.plans.change_jobs import merge_feed_into_store
+
+    src = SourceFolder(spark, small_dir)
+    feed = src.customer_updates
+    root = new_work_dir(spark, "cdc-resume")
+    half = feed.select(F.percentile_approx("change_id", 0.5)).first()[0]
+    merge_feed_into_store(spark, root, src.customers, feed.where(F.col("change_id") <= half))
+    merge_feed_into_store(spark, root, src.customers, feed)
+    again = merge_feed_into_store(spark, root, src.customers, feed)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, cdc_merge(src.customers, feed).collect()))
