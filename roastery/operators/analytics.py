@@ -250,7 +250,7 @@ def customer_rfm_scores(customer_lifetime_summary: DataFrame, as_of: dt.date | s
 
 def _epoch_micros_of_wall_time(ts: Column) -> Column:
     """Microseconds since the epoch of a zone-less timestamp read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def late_line_report(order_lines: DataFrame) -> DataFrame:
