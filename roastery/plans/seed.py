@@ -9,6 +9,7 @@ table is reported as ``failed`` with its message, and the other tables continue.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,6 +20,13 @@ from roastery.sources.workbook import read_sheet, workbook_sheets
 log = logging.getLogger(__name__)
 
 
+def _message(err: Exception) -> str:
+    """The error's first meaningful line, without the gateway's object ids."""
+    lines = [ln.strip() for ln in str(err).splitlines() if ln.strip()]
+    useful = [ln for ln in lines if not ln.startswith("An error occurred while calling")] or lines or [repr(err)]
+    return re.sub(r"\bo\d+\.", "", useful[0]).lstrip(": ")[:500]
+
+
 def seed_tables(
     spark: SparkSession,
     workbook_dir: str,
@@ -39,7 +47,7 @@ def seed_tables(
             replace_table(rows, url, table, properties)
             report.append((sheet, table, "loaded", count_rows(spark, url, table, properties), None))
         except Exception as err:  # one table's failure is reported and the others continue
-            report.append((sheet, table, "failed", None, str(err).splitlines()[0][:500]))
+            report.append((sheet, table, "failed", None, _message(err)))
             log.warning("seeding %s from sheet %s failed: %s", table, sheet, err)
     return spark.createDataFrame(
         report, "sheet string, table_name string, status string, rows bigint, message string"
