@@ -195,7 +195,7 @@ def train_churn_model(fct_orders: DataFrame, cutoff: dt.date, holdout: bool = Tr
     train = data.where(F.col("_fold") != 0) if holdout else data
     fitted = churn_pipeline().fit(train)
     path = model_dir or new_work_dir(fct_orders.sparkSession, "churn-model")
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     return PipelineModel.load(path), data.where(F.col("_fold") == 0)
 
 

@@ -206,7 +206,7 @@ class IncrementalMart:
 
     def compact(self, target: str) -> None:
         """Write the current mart as one snapshot (for readers that cannot merge versions)."""
-        self.read().write.mode("overwrite").parquet(target)
+        self.read().write.mode("errorifexists").parquet(target)
 
 
 DAILY_SCHEMA = T.StructType(
