@@ -150,6 +150,16 @@ def repeat_purchase_intervals(stg_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_reactivations(stg_orders: DataFrame, min_gap_days: int = 180) -> DataFrame:
+    """Per month: customers returning after more than ``min_gap_days`` without an order, and their gaps."""
+    returns = repeat_purchase_intervals(stg_orders).where(F.col("gap_days") > min_gap_days)
+    return returns.groupBy(month_start("order_date").alias("sales_month")).agg(
+        F.count_distinct("customer_id").alias("reactivated_customers"),
+        F.avg(F.col("gap_days").cast("double")).alias("avg_gap_days"),
+        F.max("gap_days").alias("max_gap_days"),
+    )
+
+
 def product_price_consistency(products: DataFrame, order_lines: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Listings whose price per 100 g disagrees with price and size, with lines charged off that price.
 
@@ -386,6 +396,7 @@ __all__ = [
     "column_profile",
     "country_roast_sales",
     "customer_lifetime_summary",
+    "customer_reactivations",
     "customer_rfm_scores",
     "data_freshness",
     "late_line_report",

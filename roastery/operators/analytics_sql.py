@@ -196,3 +196,17 @@ def _profile_row(table: str, col: str, text: bool) -> str:
 RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     _profile_row(t, c, text) for t, cols in SOURCE_COLUMNS.items() for c, text in cols
 )
+
+CUSTOMER_REACTIVATION_REPORT_SQL = _with(
+    """SELECT CAST(date_trunc('month', order_date) AS DATE) AS sales_month,
+       count(DISTINCT customer_id) AS reactivated_customers, avg(CAST(gap_days AS DOUBLE)) AS avg_gap_days,
+       max(gap_days) AS max_gap_days
+FROM (SELECT customer_id, order_date, CAST(order_date - previous_date AS INTEGER) AS gap_days
+      FROM (SELECT customer_id, order_date,
+                   lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS previous_date
+            FROM (SELECT DISTINCT customer_id, order_date FROM stg_orders
+                  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL) d) s
+      WHERE previous_date IS NOT NULL) g
+WHERE gap_days > 180
+GROUP BY 1"""
+)

@@ -100,3 +100,28 @@ SELECT coalesce(o.customer_id, n.customer_id) AS customer_id,
             ELSE CAST([] AS VARCHAR[]) END AS changed_columns
 FROM old o FULL OUTER JOIN new n ON o.customer_id = n.customer_id
 WHERE o.old_rows IS DISTINCT FROM n.new_rows"""
+
+PRODUCT_MARGIN_BY_MONTH_SQL = f"""WITH {MART_CTES}, {_HISTORY_CTE}, listed AS (
+    SELECT product_id, count(*) AS n, min(unit_price) AS p, min(profit) AS pr FROM stg_products GROUP BY product_id
+), priced AS (
+    SELECT o.order_date, o.product_id, o.quantity,
+           CASE WHEN h.product_id IS NOT NULL
+                THEN CAST(round(CAST(CAST(h.unit_price AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(10,2))
+                WHEN l.n = 1 THEN l.p END AS price,
+           CASE WHEN h.product_id IS NOT NULL
+                THEN CAST(round(CAST(CAST(h.profit AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(10,2))
+                WHEN l.n = 1 THEN l.pr END AS profit
+    FROM stg_orders o
+    LEFT JOIN history h ON h.product_id = o.product_id
+        AND epoch_us(h.valid_from) <= epoch_us(CAST(o.order_date AS TIMESTAMP))
+        AND (h.valid_to IS NULL OR epoch_us(h.valid_to) > epoch_us(CAST(o.order_date AS TIMESTAMP)))
+    LEFT JOIN listed l ON l.product_id = o.product_id
+    WHERE o.order_date IS NOT NULL AND o.product_id IS NOT NULL
+), monthly AS (
+    SELECT CAST(date_trunc('month', order_date) AS DATE) AS sales_month, product_id, count(*) AS lines,
+           CAST(sum(quantity) AS BIGINT) AS quantity,
+           CAST(sum(quantity * price) AS DECIMAL(38,2)) AS revenue,
+           CAST(sum(quantity * profit) AS DECIMAL(38,2)) AS profit
+    FROM priced GROUP BY 1, 2
+)
+SELECT *, CASE WHEN revenue <> 0 THEN CAST(profit AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin FROM monthly"""

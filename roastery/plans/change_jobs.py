@@ -44,6 +44,13 @@ def order_revenue_as_of_price(spark: SparkSession, source_dir: str) -> DataFrame
     return _revenue_as_of(spark, source_dir)
 
 
+def product_margin_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, profit and margin per product at order-time prices and profits."""
+    models = warehouse_from_folder(spark, source_dir)
+    prices = history.price_history(SourceFolder(spark, source_dir).price_changes)
+    return history.product_margin_by_month(models["stg_orders"], prices, models["stg_products"])
+
+
 def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.revenue_restatement(_revenue_as_of(spark, source_dir))
 

@@ -48,6 +48,11 @@ def repeat_purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.repeat_purchase_intervals(warehouse_from_folder(spark, source_dir)["stg_orders"])
 
 
+def customer_reactivation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers back after more than 180 days without an order, per month."""
+    return analytics.customer_reactivations(warehouse_from_folder(spark, source_dir)["stg_orders"], 180)
+
+
 def product_price_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceFolder(spark, source_dir)
     return analytics.product_price_consistency(src.products, src.order_lines)

@@ -15,6 +15,7 @@ CASES = [
     ("order_revenue_as_of_price", jobs.order_revenue_as_of_price, sql.ORDER_REVENUE_AS_OF_PRICE_SQL),
     ("revenue_restatement_by_month", jobs.revenue_restatement_by_month, sql.REVENUE_RESTATEMENT_BY_MONTH_SQL),
     ("customer_snapshot_diff", jobs.customer_snapshot_diff, sql.CUSTOMER_SNAPSHOT_DIFF_SQL),
+    ("product_margin_by_month", jobs.product_margin_by_month, sql.PRODUCT_MARGIN_BY_MONTH_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("data_freshness_check", jobs.data_freshness_check, sql.DATA_FRESHNESS_CHECK_SQL),
     ("order_line_dedup", jobs.order_line_dedup, sql.ORDER_LINE_DEDUP_SQL),
     ("order_line_quarantine", jobs.order_line_quarantine, sql.ORDER_LINE_QUARANTINE_SQL),
+    ("customer_reactivation_report", jobs.customer_reactivation_report, sql.CUSTOMER_REACTIVATION_REPORT_SQL),
 ]
 
 
