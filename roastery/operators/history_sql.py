@@ -125,3 +125,20 @@ PRODUCT_MARGIN_BY_MONTH_SQL = f"""WITH {MART_CTES}, {_HISTORY_CTE}, listed AS (
     FROM priced GROUP BY 1, 2
 )
 SELECT *, CASE WHEN revenue <> 0 THEN CAST(profit AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin FROM monthly"""
+
+PRICE_CHANGE_IMPACT_SQL = f"""WITH {MART_CTES}, {_HISTORY_CTE}, changes AS (
+    SELECT product_id, valid_from, unit_price AS new_price,
+           lag(unit_price) OVER (PARTITION BY product_id ORDER BY valid_from) AS previous_price,
+           CAST(to_timestamp(ceil(epoch(valid_from) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day0
+    FROM history
+), impact AS (
+    SELECT c.product_id, c.valid_from, c.new_price, c.previous_price,
+           CAST(coalesce((SELECT sum(quantity) FROM stg_orders o WHERE o.product_id = c.product_id
+                 AND o.order_date >= c.day0 - 30 AND o.order_date < c.day0), 0) AS BIGINT) AS qty_before,
+           CAST(coalesce((SELECT sum(quantity) FROM stg_orders o WHERE o.product_id = c.product_id
+                 AND o.order_date >= c.day0 AND o.order_date < c.day0 + 30), 0) AS BIGINT) AS qty_after
+    FROM changes c WHERE c.previous_price IS NOT NULL
+)
+SELECT product_id, valid_from AS effective_at, new_price, previous_price, qty_before, qty_after,
+       CASE WHEN qty_before > 0 THEN CAST(qty_after - qty_before AS DOUBLE) / qty_before END AS quantity_change
+FROM impact"""

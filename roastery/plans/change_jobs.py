@@ -51,6 +51,13 @@ def product_margin_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.product_margin_by_month(models["stg_orders"], prices, models["stg_products"])
 
 
+def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity sold in the 30 days before and after each effective list-price change."""
+    models = warehouse_from_folder(spark, source_dir)
+    prices = history.price_history(SourceFolder(spark, source_dir).price_changes)
+    return history.price_change_impact(models["stg_orders"], prices, 30)
+
+
 def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.revenue_restatement(_revenue_as_of(spark, source_dir))
 

@@ -16,6 +16,7 @@ CASES = [
     ("revenue_restatement_by_month", jobs.revenue_restatement_by_month, sql.REVENUE_RESTATEMENT_BY_MONTH_SQL),
     ("customer_snapshot_diff", jobs.customer_snapshot_diff, sql.CUSTOMER_SNAPSHOT_DIFF_SQL),
     ("product_margin_by_month", jobs.product_margin_by_month, sql.PRODUCT_MARGIN_BY_MONTH_SQL),
+    ("price_change_impact", jobs.price_change_impact, sql.PRICE_CHANGE_IMPACT_SQL),
 ]
 
 
