@@ -2,11 +2,14 @@
 
 Plan notes (checked with ``explain``):
 
-* Dimension lookups are plain left equi-joins with no hints.  The customer and
-  product dimensions grow with the business, so Spark decides at run time: adaptive
+* Dimension lookups are left equi-joins with no hints.  The customer and product
+  dimensions grow with the business, so Spark decides at run time: adaptive
   execution broadcasts a side whose measured size is under the broadcast threshold
   and otherwise keeps a sort-merge join whose skewed partitions (the house-blend
-  product, the wholesale customer) it splits across tasks.
+  product, the wholesale customer) it splits across tasks.  Given hot keys (the
+  stored refresh finds them with a heavy-hitter summary), the fact lookups split
+  them off explicitly: their lines join a broadcast of their few, counted,
+  dimension rows and never enter the shuffle.
 * Aggregates with one distinct count plan as partial aggregation on
   (group keys, order_id) first, so a hot key is combined map-side before any
   shuffle and the first exchange is spread over order ids.
@@ -25,20 +28,25 @@ from pyspark.sql import functions as F
 from roastery.functions.codes import loyalty_tier
 from roastery.functions.dates import date_lit, month_start, months_apart
 from roastery.functions.keys import surrogate_key
+from roastery.operators.joins import split_skewed_join
 
 MONEY_SUM = "decimal(38,2)"
 
 CALENDAR_START = dt.date(2022, 1, 1)
 
 
-def int_orders_enriched(stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
+def int_orders_enriched(
+    stg_orders: DataFrame, stg_products: DataFrame, hot_products: list[str] | None = None
+) -> DataFrame:
     """Order lines with the listed product's attributes and revenue at the current list price.
 
     A product listed twice gives two rows; an unknown or NULL product keeps the line
-    with NULL attributes.  ``total_sales`` is exact decimal arithmetic.
+    with NULL attributes.  ``total_sales`` is exact decimal arithmetic.  Lines of
+    ``hot_products`` join a broadcast of those products' listings (see
+    ``roastery.operators.joins``).
     """
     products = stg_products.select("product_id", "unit_price", "coffee_type", "roast_type", "size", "profit")
-    joined = stg_orders.join(products, on="product_id", how="left")
+    joined = split_skewed_join(stg_orders, products, "product_id", "left", hot_products)
     return joined.select(
         "order_id",
         "order_date",
@@ -114,10 +122,15 @@ def dim_date(
     )
 
 
-def fct_orders(int_orders_enriched: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Enriched lines with the customer surrogate key; unknown customers keep a NULL key."""
+def fct_orders(
+    int_orders_enriched: DataFrame, dim_customers: DataFrame, hot_customers: list[str] | None = None
+) -> DataFrame:
+    """Enriched lines with the customer surrogate key; unknown customers keep a NULL key.
+
+    Lines of ``hot_customers`` join a broadcast of those customers' keys.
+    """
     keys = dim_customers.select("customer_id", "customer_sk")
-    joined = int_orders_enriched.join(keys, on="customer_id", how="left")
+    joined = split_skewed_join(int_orders_enriched, keys, "customer_id", "left", hot_customers)
     return joined.select(
         "customer_sk",
         "customer_id",

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from roastery.operators import marts, staging
+from roastery.operators.joins import find_hot_keys
 from roastery.operators.raw import raw_view
 from roastery.sources.tables import SourceFolder
 
@@ -27,11 +28,21 @@ DEFAULT_AS_OF = dt.date(2024, 12, 31)
 
 @dataclass(frozen=True)
 class RunContext:
-    """Parameters resolved once per refresh."""
+    """Parameters resolved once per refresh.
+
+    With ``split_hot_keys`` the fact lookups find their hot keys first (one bounded
+    heavy-hitter pass over the key column) and join them against a broadcast of
+    their dimension rows; otherwise adaptive execution splits skewed partitions.
+    """
 
     spark: SparkSession
     start: dt.date = DEFAULT_START
     as_of: dt.date = DEFAULT_AS_OF
+    split_hot_keys: bool = False
+
+
+def _hot(ctx: RunContext, df: DataFrame, key: str) -> list[str] | None:
+    return find_hot_keys(df, key) if ctx.split_hot_keys else None
 
 
 @dataclass(frozen=True)
@@ -50,7 +61,9 @@ MODELS: tuple[Model, ...] = (
         "int_orders_enriched",
         "intermediate",
         ("stg_orders", "stg_products"),
-        lambda t, c: marts.int_orders_enriched(t["stg_orders"], t["stg_products"]),
+        lambda t, c: marts.int_orders_enriched(
+            t["stg_orders"], t["stg_products"], _hot(c, t["stg_orders"], "product_id")
+        ),
     ),
     Model("dim_customers", "marts", ("stg_customers",), lambda t, c: marts.dim_customers(t["stg_customers"])),
     Model("dim_products", "marts", ("stg_products",), lambda t, c: marts.dim_products(t["stg_products"])),
@@ -59,7 +72,9 @@ MODELS: tuple[Model, ...] = (
         "fct_orders",
         "marts",
         ("int_orders_enriched", "dim_customers"),
-        lambda t, c: marts.fct_orders(t["int_orders_enriched"], t["dim_customers"]),
+        lambda t, c: marts.fct_orders(
+            t["int_orders_enriched"], t["dim_customers"], _hot(c, t["int_orders_enriched"], "customer_id")
+        ),
     ),
     Model(
         "agg_daily_profitability",
