@@ -4,8 +4,8 @@ A key holding a large share of the fact (the house-blend product, the wholesale
 customer) lands in one shuffle partition of a sort-merge join.  Adaptive execution
 splits such partitions at run time; this module does it explicitly when asked:
 
-1. hot keys are found with the bounded-memory heavy-hitter summary (keys with at
-   least ``hot_share`` of the fact's rows, so at most 1 / ``hot_share`` keys);
+1. hot keys are found in one aggregation over the key column (keys with at least
+   ``hot_share`` of the fact's rows, so at most 1 / ``hot_share`` keys);
 2. the dimension rows of those keys are counted, and broadcast only if there are
    at most ``max_broadcast_rows`` of them;
 3. fact rows with a hot key join that broadcast (no shuffle of the hot rows at all);
@@ -19,16 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastery.operators.sketches import heavy_hitters
 
+def find_hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01) -> list[str]:
+    """Keys holding at least ``hot_share`` of the fact's non-NULL rows (so at most 1 / hot_share keys).
 
-def find_hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01, counters: int = 1000) -> list[str]:
-    """Keys estimated to hold at least ``hot_share`` of the fact's non-NULL rows (at most 1 / hot_share)."""
-    n = fact.where(F.col(key).isNotNull()).count()
-    if n == 0:
-        return []
-    estimates = heavy_hitters(fact, key, counters).where(F.col("estimate") >= F.lit(hot_share * n))
-    return [r[key] for r in estimates.select(key).collect()]
+    One pass over the key column: rows are counted per key with partial aggregation
+    (map-side, in the JVM), and the share threshold is a scalar subquery over the
+    same counts; only the hot keys reach the driver.
+    """
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    hot = counts.where(F.col("_n") >= F.lit(hot_share) * total)
+    return [r[key] for r in hot.select(key).collect()]
 
 
 def split_skewed_join(

@@ -7,7 +7,7 @@ Plan notes (checked with ``explain``):
   execution broadcasts a side whose measured size is under the broadcast threshold
   and otherwise keeps a sort-merge join whose skewed partitions (the house-blend
   product, the wholesale customer) it splits across tasks.  Given hot keys (the
-  stored refresh finds them with a heavy-hitter summary), the fact lookups split
+  stored refresh counts them in one pass over the key column), the fact lookups split
   them off explicitly: their lines join a broadcast of their few, counted,
   dimension rows and never enter the shuffle.
 * Aggregates with one distinct count plan as partial aggregation on

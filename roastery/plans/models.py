@@ -30,9 +30,9 @@ DEFAULT_AS_OF = dt.date(2024, 12, 31)
 class RunContext:
     """Parameters resolved once per refresh.
 
-    With ``split_hot_keys`` the fact lookups find their hot keys first (one bounded
-    heavy-hitter pass over the key column) and join them against a broadcast of
-    their dimension rows; otherwise adaptive execution splits skewed partitions.
+    With ``split_hot_keys`` the fact lookups find their hot keys first (one
+    aggregation over the key column) and join them against a broadcast of their
+    dimension rows; otherwise adaptive execution splits skewed partitions.
     """
 
     spark: SparkSession
