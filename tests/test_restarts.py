@@ -26,14 +26,14 @@ def _tables(wh):
 
 
 @pytest.fixture(scope="module")
-def reference(spark, small_dir):
+def uninterrupted(spark, small_dir):
     wh = Warehouse(spark, new_work_dir(spark, "uninterrupted"))
     ingest_folder(wh, small_dir, "overwrite")
     refresh(wh, start=START, as_of=AS_OF)
     return _tables(wh)
 
 
-def test_resumed_refresh_rebuilds_unfinished_models_only(spark, small_dir, reference):
+def test_resumed_refresh_rebuilds_unfinished_models_only(spark, small_dir, uninterrupted):
     wh = Warehouse(spark, new_work_dir(spark, "resume"))
     ingest_folder(wh, small_dir, "overwrite")
     run_id = uuid.uuid4().hex
@@ -46,15 +46,15 @@ def test_resumed_refresh_rebuilds_unfinished_models_only(spark, small_dir, refer
     names = [m.name for m in MODELS]
     after = names[names.index("fct_orders") + 1:]
     assert {n for n, rebuilt in report.items() if rebuilt} == set(after)
-    assert _tables(wh) == reference
+    assert _tables(wh) == uninterrupted
 
 
-def test_repeated_refresh_gives_identical_tables(spark, small_dir, reference):
+def test_repeated_refresh_gives_identical_tables(spark, small_dir, uninterrupted):
     wh = Warehouse(spark, new_work_dir(spark, "repeat"))
     ingest_folder(wh, small_dir, "overwrite")
     refresh(wh, start=START, as_of=AS_OF)
     refresh(wh, start=START, as_of=AS_OF)
-    assert _tables(wh) == reference
+    assert _tables(wh) == uninterrupted
 
 
 def test_nightly_run_resumes_and_repeats(spark, small_dir):
