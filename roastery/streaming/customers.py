@@ -1,13 +1,12 @@
 """Customer change feed applied as a stream.
 
-Each micro-batch of changes is merged into the stored CDC state (rows, applied
-versions and tombstones).  States are written as numbered versions: batch n reads
-the newest committed version before n and writes version n, then records it with
-the highest change_id it applied.  The batch merge (``merge_feed``) uses the same
-store, applying only changes above that mark.  A
-replayed batch recomputes the same version from the same predecessor, and changes
-already reflected in the state lose to it, so redeliveries and restarts change
-nothing.
+Each micro-batch of changes is merged into the stored customer table, kept as the
+base table plus change rows written per batch (see ``CustomerUpserts``).  A batch
+writes its change rows as version n, then records n with the highest change_id it
+applied.  The batch merge (``merge_feed``) uses the same store, applying only
+changes above that mark.  A replayed batch reads only earlier versions and
+overwrites its own, and changes already reflected in the state lose to it, so
+redeliveries and restarts change nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roastery.operators import history
 
+BATCH = "_batch"
+
 CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("change_id", T.LongType()),
@@ -34,13 +35,35 @@ CHANGE_SCHEMA = T.StructType(
 
 
 class CustomerUpserts:
+    """The customer table kept as a base table plus per-batch change rows (merge-on-read).
+
+    Batch n writes, as version n, only the rows of customers whose winning change in
+    the batch beats the version already applied: the new record, or a tombstone for
+    a delete.  Readers take, per customer, the newest change row, and the base rows
+    of customers never changed.  A batch costs work in proportion to its changes
+    and the customers they touch, not to the size of the customer table.
+    """
+
     def __init__(self, spark: SparkSession, base: DataFrame, root: str):
         self.spark = spark
         self.base = base
         self.root = root.rstrip("/")
 
-    def _version_dir(self, version: int) -> str:
-        return f"{self.root}/state/v={version}"
+    @property
+    def _deltas_dir(self) -> str:
+        return f"{self.root}/changes"
+
+    def _delta_schema(self) -> T.StructType:
+        return T.StructType(
+            [T.StructField("customer_id", T.StringType())]
+            + [T.StructField(c, T.StringType()) for c in history.CUSTOMER_ATTRIBUTES]
+            + [
+                T.StructField(history.VERSION_AT, T.TimestampType()),
+                T.StructField(history.VERSION_ID, T.LongType()),
+                T.StructField(history.DELETED, T.BooleanType()),
+                T.StructField(BATCH, T.LongType()),
+            ]
+        )
 
     def _commits(self) -> list[dict]:
         try:
@@ -61,15 +84,33 @@ class CustomerUpserts:
         versions = self._committed()
         return versions[-1] + 1 if versions else 0
 
-    def _state_before(self, version: int) -> DataFrame:
-        earlier = [v for v in self._committed() if v < version]
-        if not earlier:
-            return history.customer_state(self.base)
-        return self.spark.read.parquet(self._version_dir(earlier[-1]))
+    def _deltas(self, before: int | None = None) -> DataFrame | None:
+        versions = [v for v in self._committed() if before is None or v < before]
+        if not versions:
+            return None
+        try:
+            deltas = self.spark.read.schema(self._delta_schema()).parquet(self._deltas_dir)
+        except AnalysisException:
+            return None
+        return deltas.where(F.col(BATCH).isin(*versions))
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
-        merged = history.apply_changes(self._state_before(batch_id), changes)
-        merged.write.mode("overwrite").parquet(self._version_dir(batch_id))
+        winners = history.winning_changes(changes)
+        prior = self._deltas(before=batch_id)
+        if prior is None:
+            applied = winners.select("customer_id").where(F.lit(False)).withColumn(
+                "v", F.struct(F.lit(None).cast("timestamp").alias(history.VERSION_AT),
+                              F.lit(None).cast("bigint").alias(history.VERSION_ID))
+            )
+        else:
+            touched = prior.join(winners.select("customer_id"), "customer_id", "left_semi")
+            applied = touched.groupBy("customer_id").agg(
+                F.max(F.struct(history.VERSION_AT, history.VERSION_ID)).alias("v")
+            )
+        rows = history.change_rows(history.newer_changes(winners, applied)).withColumn(BATCH, F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(
+            self._deltas_dir
+        )
         top = changes.select(F.max("change_id")).first()[0]
         record = json.dumps({"version": batch_id, "max_change_id": None if top is None else int(top)})
         marker = self.spark.range(0, 1, 1, 1).select(F.lit(record).alias("value"))
@@ -96,9 +137,17 @@ class CustomerUpserts:
 
     def current(self) -> DataFrame:
         """The customer table after every committed batch."""
-        versions = self._committed()
-        state = self.spark.read.parquet(self._version_dir(versions[-1])) if versions else history.customer_state(self.base)
-        return history.current_customers(state)
+        base = history.customer_state(self.base)
+        deltas = self._deltas()
+        if deltas is None:
+            return history.current_customers(base)
+        newest = deltas.groupBy("customer_id").agg(
+            F.max_by(F.struct(*history.CUSTOMER_ATTRIBUTES, history.DELETED),
+                     F.struct(history.VERSION_AT, history.VERSION_ID)).alias("r")
+        ).select("customer_id", "r.*")
+        changed = newest.where(~F.col(history.DELETED)).select(*history.CUSTOMER_COLUMNS)
+        untouched = base.join(newest.select("customer_id"), "customer_id", "left_anti").select(*history.CUSTOMER_COLUMNS)
+        return untouched.unionByName(changed)
 
 
 def read_change_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
