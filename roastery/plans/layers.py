@@ -36,7 +36,7 @@ class Warehouse:
 
     def exists(self, layer: str, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(layer, name)).schema
+            self.spark.read.parquet(self.path(layer, name))
             return True
         except AnalysisException:
             return False

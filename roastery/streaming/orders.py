@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,9 +188,9 @@ class IncrementalMart:
 
     def _has(self, path: str) -> bool:
         try:
-            self.spark.read.parquet(path).schema
+            self.spark.read.parquet(path)
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
