@@ -21,11 +21,12 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.codes import ACCEPTED_COFFEE_TYPES, ACCEPTED_ROAST_TYPES, LOYAL_TIER, STANDARD_TIER
 from roastery.functions.dates import date_lit
+from roastery.operators.sequences import next_in_group
 
 # Columns the warehouse declares not null, per table.
 NOT_NULL_COLUMNS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -194,16 +195,16 @@ def tier_logic(dim_customers: DataFrame) -> DataFrame:
 
 
 def date_gaps(dim_date: DataFrame, date_col: str = "date_day", partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Days that are not the previous day plus one (duplicates included).
+    """Days that are not the previous day plus one (duplicates included), with that previous day.
 
-    The calendar is one series, ordered in a single window partition; pass
-    ``partition_by`` columns to check many per-entity series in parallel.
+    Each day is paired with the next day of its series by the range-partitioned
+    next-row operator, so no series has to fit in one task; pass ``partition_by``
+    columns to check many per-entity series at once.
     """
-    window = Window.partitionBy(*partition_by).orderBy(date_col) if partition_by else Window.orderBy(date_col)
-    with_prev = dim_date.select(*partition_by, date_col, F.lag(date_col).over(window).alias("prev_date"))
-    return with_prev.where(
-        F.col("prev_date").isNotNull() & (F.col(date_col) != F.date_add(F.col("prev_date"), 1))
-    ).select(*partition_by, date_col, "prev_date")
+    days = dim_date.select(*partition_by, date_col)
+    paired = next_in_group(days, list(partition_by), [date_col], date_col, "_next")
+    gaps = paired.where(F.col("_next").isNotNull() & (F.col("_next") != F.date_add(F.col(date_col), 1)))
+    return gaps.select(*partition_by, F.col("_next").alias(date_col), F.col(date_col).alias("prev_date"))
 
 
 def product_non_negative(dim_products: DataFrame) -> DataFrame:
