@@ -25,3 +25,11 @@ CASES = [
 def test_history_matches_sql(spark, data_root, name, job, statement, folder):
     source_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, source_dir), source_dir, statement)
+
+
+def test_snapshot_diff_of_a_snapshot_with_itself_is_empty(spark, small_dir):
+    from roastery.operators.history import snapshot_diff
+    from roastery.sources.tables import SourceFolder
+
+    customers = SourceFolder(spark, small_dir).customers
+    assert snapshot_diff(customers, customers).count() == 0
