@@ -43,3 +43,14 @@ def test_too_many_hot_rows_fall_back(tables):
     fact, dim = tables
     out = split_skewed_join(fact, dim, "k", "left", hot_keys=["HOT"], max_broadcast_rows=1)
     assert out.count() == fact.join(dim, "k", "left").count()
+
+
+def test_hot_rows_use_a_broadcast_join(tables):
+    import contextlib
+    import io
+
+    fact, dim = tables
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        split_skewed_join(fact, dim, "k", "left", hot_keys=["HOT"]).explain()
+    assert "BroadcastHashJoin" in buf.getvalue()
