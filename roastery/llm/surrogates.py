@@ -82,9 +82,11 @@ def luhn(digits: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
-def private_address(address: str) -> bool:
+def address_range(address: str) -> str:
     a, b = map(int, address.split(".")[:2])
-    return a in (0, 10, 127) or a >= 224 or (a, b) in ((192, 168), (169, 254)) or (a == 172 and 16 <= b < 32)
+    if a in (0, 127) or a >= 224 or (a, b) == (169, 254):
+        return "special"
+    return "private" if a == 10 or (a, b) == (192, 168) or (a == 172 and 16 <= b < 32) else "public"
 
 
 class Surrogates:
@@ -164,7 +166,7 @@ class Surrogates:
             while True:
                 value = self._permute(value, 1 << 32, kind)
                 found = ".".join(octets[b] for b in value.to_bytes(4))
-                if private_address(found) == private_address(entity):
+                if address_range(found) == address_range(entity):
                     return found
         if kind == "card":
             valid, digits = luhn(re.sub(r"\D", "", entity)), lambda s: re.sub(r"\D", "", s)
