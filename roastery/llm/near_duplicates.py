@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.llm.storage import stored
@@ -23,6 +23,7 @@ from roastery.operators.components import component_labels
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+LIKELIEST = 2
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -119,13 +120,25 @@ def _confirm(similarity: float):
     return confirm
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (src, dst) of documents whose exact similarity suffices."""
-    pairs = stored(pairs.distinct(), "candidate-pairs")
-    needed = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
-    sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>, weights array<int>"), "shingle-sets")
     side = lambda name, end: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"shingles_{end}"), F.col("weights").alias(f"weights_{end}"))
-    return pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst").mapInArrow(_confirm(similarity), "dst long, src long")
+    return pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst").mapInArrow(_confirm(similarity), "src long, dst long")
+
+
+def _across(banded: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """(src, dst, shared) from each document to the ends of other classes in its bands.
+
+    Of the classes that meet in a band, the one with the smallest label offers its
+    smallest id and the one with the largest label its largest; ``shared`` counts the bands.
+    """
+    labelled = banded.withColumn("label", F.col("id")) if labels is None else banded.join(labels, "id", "left").select(
+        "band", "id", F.coalesce("label", "id").alias("label")
+    )
+    end = F.struct("label", "id")
+    ends = labelled.groupBy("band").agg(F.min(end).alias("low"), F.max(end).alias("high")).where("low.label < high.label")
+    offers = labelled.join(ends, "band").select("id", "label", F.explode(F.array("low", "high")).alias("end"))
+    return offers.where("end.label != label").groupBy(F.col("id").alias("src"), F.col("end.id").alias("dst")).agg(F.count("*").alias("shared"))
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -149,21 +162,27 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         "text-classes",
     )
     members = classes.select("id", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("other")).where("leader < other").select("band", "leader")
-    banded = stored(members.join(leaders, "band"), "shared-bands")
-    # First each document with the smallest id that it shares a band with.
-    stars = banded.where("leader < id").groupBy(F.col("id").alias("src")).agg(F.min("leader").alias("dst"))
-    links = stored(_confirmed(stars, known, similarity), "near-pairs")
-    labels = component_labels(links)
-    # Then, where a band still holds several classes, every pair across classes that shares two such bands.
-    labelled = banded.join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
-    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    open_bands = labelled.join(mixed, "band").groupBy("id", "label").agg(F.sort_array(F.collect_set("band")).alias("bands"))
-    doubled = open_bands.select("id", "label", F.explode(F.expr("flatten(transform(bands, (a, i) -> transform(slice(bands, i + 2, size(bands)), b -> xxhash64(a, b))))")).alias("two"))
-    left, right = (doubled.select("two", F.col("id").alias(i), F.col("label").alias(n)) for i, n in (("src", "one"), ("dst", "another")))
-    across = left.join(right, "two").where("src < dst and one != another").select("src", "dst")
-    links = links.unionByName(stored(_confirmed(across.join(stars.select(F.col("src").alias("dst"), F.col("dst").alias("src")), ["src", "dst"], "left_anti"), known, similarity), "further-pairs"))
-    labels = component_labels(links)
+    common = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
+    banded = stored(members.join(common, "band"), "shared-bands")
+    # Texts move once, at every size, to those that may have partners.
+    needed = banded.select(F.col("id").alias("doc_id")).distinct().hint("merge")
+    sets = stored(known.join(needed, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>, weights array<int>"), "shingle-sets")
+    # Each document is first compared with the likeliest ends of other classes, then with all, until no classes join.
+    links = tried = labels = None
+    while True:
+        pairs = _across(banded, labels)
+        if tried is not None:
+            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
+        if labels is None:
+            likeliest = Window.partitionBy("src").orderBy(F.desc("shared"), "dst")
+            pairs = pairs.withColumn("place", F.row_number().over(likeliest)).where(F.col("place") <= LIKELIEST)
+        pairs = stored(pairs.select("src", "dst"), "candidate-pairs")
+        found = stored(_confirmed(pairs, sets, similarity), "near-pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        if labels is not None and found.isEmpty():
+            break
+        labels = component_labels(links)
     named = classes.join(labels, "id", "left").select("content", F.coalesce("label", "id").alias("label"))
     found = signed_texts.join(named, "content", "left").select("doc_id", F.coalesce("label", "doc_id").alias("class_id"))
     rest = texts.where("doc_id is null or text is null").select("doc_id", F.col("doc_id").alias("class_id"))
