@@ -187,7 +187,7 @@ class Surrogates:
             kind = match.lastgroup
             entity = match[kind]
             other = self.replace(kind, entity)
-            found.append((kind, hashlib.blake2b(entity.encode(), key=self.key, digest_size=12).hexdigest(), other))
+            found.append((kind, hashlib.blake2b(entity.lower().encode(), key=self.key, digest_size=12).hexdigest(), other))
             start, stop = match.start(kind) - match.start(), match.end(kind) - match.start()
             return match[0][:start] + other + match[0][stop:]
 
