@@ -3,9 +3,8 @@
 Clusters: records sharing a cleaned email or phone number are linked.  Each shared
 value is turned into a star (every id linked to the smallest id holding the value)
 rather than all pairs, so a value shared by millions of records yields millions of
-edges, not their square.  Components are found by minimum-label propagation with
-pointer jumping; each round is checkpointed to the shared checkpoint folder, so the
-lineage stays short and a lost executor recomputes one round at most.
+edges, not their square; ``components`` then joins them into clusters, however long
+the chains between records are.
 
 Duplicates: names within Levenshtein distance 2 in the same country and postcode.
 Instead of comparing every pair in a postcode, each name is cut into three
@@ -23,9 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.text import clean_lower, collapse_ws, digits_only, strip_ws
-from roastery.session import cut_lineage
-
-MAX_ROUNDS = 64
+from roastery.operators.components import component_labels
 
 
 def identity_keys(customers: DataFrame, min_phone_digits: int = 7) -> DataFrame:
@@ -41,42 +38,18 @@ def identity_keys(customers: DataFrame, min_phone_digits: int = 7) -> DataFrame:
 
 
 def star_edges(keys: DataFrame) -> DataFrame:
-    """Undirected edges linking every id to the smallest id sharing one of its keys."""
+    """Edges (src, dst) linking every id to the smallest id sharing one of its keys."""
     roots = keys.groupBy("key").agg(F.min("customer_id").alias("root"))
-    edges = keys.join(roots, "key").where(F.col("customer_id") != F.col("root")).select(
+    return keys.join(roots, "key").where(F.col("customer_id") != F.col("root")).select(
         F.col("customer_id").alias("src"), F.col("root").alias("dst")
     )
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, label) with label the smallest id of the vertex's component.
-
-    ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (both directions).
-    """
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")).distinct())
-    edges = cut_lineage(edges)
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = merged.join(parent, merged["label"] == parent["pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id in its component) and cluster_size."""
     ids = customers.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
-    labels = connected_components(ids, star_edges(identity_keys(customers)))
+    found = component_labels(star_edges(identity_keys(customers)))
+    labels = ids.join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"

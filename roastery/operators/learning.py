@@ -161,9 +161,9 @@ def churn_features(fct_orders: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def churn_labels(fct_orders: DataFrame, cutoff: dt.date, horizon_days: int = 180) -> DataFrame:
-    """Customers with an order before ``cutoff``; label 1 when none follows within the horizon."""
+    """Customers with an order before ``cutoff``; label 1 when none follows from ``cutoff`` to ``horizon_days`` later, both included."""
     c = date_lit(cutoff)
-    end = F.date_add(c, horizon_days - 1)
+    end = F.date_add(c, horizon_days)
     lines = fct_orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     return lines.groupBy("customer_id").agg(
         F.max(F.col("order_date") < c).alias("_before"),
@@ -260,14 +260,14 @@ def _centroids(assigned: DataFrame, k: int, previous: list[list[float]]) -> list
     return [found.get(i, previous[i]) for i in range(k)]
 
 
-def value_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_polish: int = 100) -> DataFrame:
+def value_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """customer_id and segment 0..k-1, numbered by ascending mean monetary of the segment."""
     feats = cut_lineage(segment_features(rfm))
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = cut_lineage(feats.withColumn("cluster", _nearest(centroids)))
-    for _ in range(max_polish):
+    while True:  # until no customer is nearer to another segment's mean
         centroids = _centroids(assigned, k, centroids)
         moved = cut_lineage(assigned.withColumn("next", _nearest(centroids)))
         changed = moved.where(F.col("next") != F.col("cluster")).limit(1).count()

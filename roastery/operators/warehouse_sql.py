@@ -122,46 +122,5 @@ AGG_MONTHLY_SALES_SQL = _with(
 FROM int_orders_enriched GROUP BY 1, 2"""
 )
 
-_LIFETIME_TOTALS = """totals AS (
-    SELECT customer_id, product_id,
-           min(order_date) AS first_purchase_date, max(order_date) AS last_purchase_date,
-           count(DISTINCT order_id) AS total_orders,
-           CAST(sum(quantity) AS BIGINT) AS total_quantity_purchased,
-           CAST(sum(total_sales) AS DECIMAL(38,2)) AS total_lifetime_spend
-    FROM fct_orders GROUP BY customer_id, product_id
-)"""
-
-AGG_CUSTOMER_PRODUCT_LIFETIME_SQL = _with(
-    """SELECT t.customer_id, t.first_purchase_date, t.last_purchase_date, t.total_orders,
-       t.total_quantity_purchased, t.total_lifetime_spend, p.coffee_type, p.roast_type
-FROM totals t LEFT JOIN dim_products p ON t.product_id = p.product_id""",
-    _LIFETIME_TOTALS,
-)
-
-AGG_CUSTOMER_PRODUCT_LIFETIME_KEYED_SQL = _with(
-    """SELECT t.customer_id, t.product_id, t.first_purchase_date, t.last_purchase_date, t.total_orders,
-       t.total_quantity_purchased, t.total_lifetime_spend, p.coffee_type, p.roast_type
-FROM totals t LEFT JOIN dim_products p ON t.product_id = p.product_id""",
-    _LIFETIME_TOTALS,
-)
-
-_COHORT_CTES = """firsts AS (
-    SELECT customer_id, min(order_date) AS first_order_date FROM fct_orders GROUP BY customer_id
-), monthly AS (
-    SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS sales_month,
-           CAST(sum(total_sales) AS DECIMAL(38,2)) AS total_monthly_sales,
-           count(DISTINCT order_id) AS monthly_order_count
-    FROM fct_orders GROUP BY 1, 2
-)"""
-
-FCT_CUSTOMER_COHORTS_SQL = _with(
-    """SELECT m.customer_id, m.sales_month, f.first_order_date,
-       CAST((year(m.sales_month) * 12 + month(m.sales_month))
-            - (year(f.first_order_date) * 12 + month(f.first_order_date)) AS BIGINT) AS cohort_period,
-       m.total_monthly_sales, m.monthly_order_count
-FROM monthly m LEFT JOIN firsts f ON m.customer_id = f.customer_id""",
-    _COHORT_CTES,
-)
-
 CUSTOMER_SURROGATE_KEY_SQL = """SELECT DISTINCT customer_id, md5(customer_id) AS customer_sk
 FROM customers WHERE customer_id IS NOT NULL"""

@@ -51,9 +51,13 @@ def load_since_mark(wh: Warehouse, order_lines: DataFrame, cutoff: dt.datetime)
 
 
 def incremental_orders(wh: Warehouse) -> DataFrame:
-    """The raw order table built by the incremental runs, in the raw column order."""
+    """The raw order table built by the incremental runs, in the raw column order.
+
+    Only loads whose mark was set count: rows of a load that stopped before its mark are
+    loaded again by the next one, whatever its cut-off.
+    """
     stored = wh.spark.read.parquet(wh.path(RAW, ORDERS_INCREMENTAL))
-    return stored.drop(LOAD)
+    return stored.where(F.col(LOAD).isin(sorted(wh.done(MARKS, "cutoffs")))).drop(LOAD)
 
 
 def run_yearly_loads(wh: Warehouse, order_lines: DataFrame, years: range, final: dt.datetime) -> DataFrame:

@@ -88,6 +88,14 @@ def test_long_chain_converges(spark):
     assert got == brute_clusters(rows)
 
 
+def test_chain_of_any_order_is_one_cluster(spark):
+    # made-up records for the test: 300 ids linked in a row, the smallest next to the largest
+    ids = [0, 299, *range(1, 299)]
+    rows = [(f"C{c:03d}", f"link{i // 2}@x.test", f"555{(i + 1) // 2:07d}") for i, c in enumerate(ids)]
+    df = spark.createDataFrame(rows, "customer_id string, email string, phone_number string")
+    assert {(r.cluster_id, r.cluster_size) for r in identity.identity_clusters(df).collect()} == {("C000", 300)}
+
+
 def _brute_duplicates(rows):
     norm = set()
     for cid, name, country, postcode in rows:
