@@ -115,30 +115,30 @@ def _confirm(similarity: float):
             for i in range(batch.num_rows):
                 a, x, b, y = (c[i].values.to_numpy() for c in sets)
                 near.append(probability_jaccard(a.view(np.uint64), x, b.view(np.uint64), y) >= similarity - 1e-12)
-            yield batch.select(["src", "dst"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(["src_label", "dst_label"]).filter(pa.array(near, pa.bool_()))
 
     return confirm
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (src, dst) of documents whose exact similarity suffices."""
+    """(src_label, dst_label) of the pairs (src, dst) of documents whose exact similarity suffices."""
     side = lambda name, end: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"shingles_{end}"), F.col("weights").alias(f"weights_{end}"))
-    return pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst").mapInArrow(_confirm(similarity), "src long, dst long")
+    both = pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
+    return both.mapInArrow(_confirm(similarity), "src_label long, dst_label long")
 
 
-def _across(banded: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """(src, dst, shared) from each document to the ends of other classes in its bands.
+def _across(labelled: DataFrame) -> DataFrame:
+    """(src, dst, src_label, dst_label, shared) from each document to the ends of other classes in its bands.
 
     Of the classes that meet in a band, the one with the smallest label offers its
     smallest id and the one with the largest label its largest; ``shared`` counts the bands.
     """
-    labelled = banded.withColumn("label", F.col("id")) if labels is None else banded.join(labels, "id", "left").select(
-        "band", "id", F.coalesce("label", "id").alias("label")
-    )
     end = F.struct("label", "id")
     ends = labelled.groupBy("band").agg(F.min(end).alias("low"), F.max(end).alias("high")).where("low.label < high.label")
-    offers = labelled.join(ends, "band").select("id", "label", F.explode(F.array("low", "high")).alias("end"))
-    return offers.where("end.label != label").groupBy(F.col("id").alias("src"), F.col("end.id").alias("dst")).agg(F.count("*").alias("shared"))
+    offers = labelled.join(ends, "band").select("id", "label", F.explode(F.array("low", "high")).alias("end")).where("end.label != label")
+    return offers.groupBy(F.col("id").alias("src"), F.col("end.id").alias("dst")).agg(
+        F.min("label").alias("src_label"), F.min("end.label").alias("dst_label"), F.count("*").alias("shared")
+    )
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -168,21 +168,24 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     needed = banded.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     sets = stored(known.join(needed, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>, weights array<int>"), "shingle-sets")
     # Each document is first compared with the likeliest ends of other classes, then with all, until no classes join.
-    links = tried = labels = None
+    labelled, tried = banded.withColumn("label", F.col("id")), None
     while True:
-        pairs = _across(banded, labels)
-        if tried is not None:
-            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
-        if labels is None:
+        pairs = _across(labelled)
+        if tried is None:
             likeliest = Window.partitionBy("src").orderBy(F.desc("shared"), "dst")
             pairs = pairs.withColumn("place", F.row_number().over(likeliest)).where(F.col("place") <= LIKELIEST)
-        pairs = stored(pairs.select("src", "dst"), "candidate-pairs")
+        else:
+            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
+        pairs = stored(pairs.select("src", "dst", "src_label", "dst_label"), "candidate-pairs")
         found = stored(_confirmed(pairs, sets, similarity), "near-pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        if labels is not None and found.isEmpty():
+        if tried is not None and found.isEmpty():
             break
-        labels = component_labels(links)
+        # Only the classes that meet are labelled anew, not all their members' links.
+        joined = component_labels(found.select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")))
+        joined = joined.select(F.col("id").alias("label"), F.col("label").alias("joined"))
+        labelled = stored(labelled.join(joined, "label", "left").select("band", "id", F.coalesce("joined", "label").alias("label")), "shared-bands")
+        tried = pairs.select("src", "dst") if tried is None else tried.unionByName(pairs.select("src", "dst"))
+    labels = labelled.select("id", "label").distinct()
     named = classes.join(labels, "id", "left").select("content", F.coalesce("label", "id").alias("label"))
     found = signed_texts.join(named, "content", "left").select("doc_id", F.coalesce("label", "doc_id").alias("class_id"))
     rest = texts.where("doc_id is null or text is null").select("doc_id", F.col("doc_id").alias("class_id"))
