@@ -305,17 +305,19 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
     Each table is unpivoted to (column, value as text) and counted per value first, so
     repeated values combine map-side; the per-column profile is a second, small
-    aggregation over the distinct values.
+    aggregation over the distinct values.  Columns of an empty table have zero rows.
     """
     parts = []
     for table, df in tables.items():
         text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
         entries = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            for c in df.columns
+            F.struct(F.lit(c).alias("column_name"), (F.unix_micros(c) if kind == "timestamp" else F.col(c)).cast("string").alias("value"))
+            for c, kind in df.dtypes
         ])
+        none = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n")) for c in df.columns])
         long = df.select(F.inline(entries))
         per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        per_value = per_value.unionByName(df.sparkSession.range(1).select(F.inline(none)))
         is_text = F.col("column_name").isin(*text_cols) if text_cols else F.lit(False)
         prof = per_value.groupBy("column_name").agg(
             F.sum("n").cast("bigint").alias("rows"),

@@ -6,12 +6,11 @@ splits such partitions at run time; this module does it explicitly when asked:
 
 1. hot keys are found in one aggregation over the key column (keys with at least
    ``hot_share`` of the fact's rows, so at most 1 / ``hot_share`` keys);
-2. the dimension rows of those keys are counted, and broadcast only if there are
-   at most ``max_broadcast_rows`` of them;
-3. fact rows with a hot key join that broadcast (no shuffle of the hot rows at all);
-   every other row, NULL keys included, takes the ordinary shuffle join.
-
-If the hot dimension rows are too many to broadcast, the plain join is used.
+2. fact rows with a hot key join only the dimension rows of those keys.  These are
+   few as a rule, so adaptive execution broadcasts them by their measured size;
+   otherwise it splits the hot partitions;
+3. every other row takes the ordinary shuffle join, except rows with a NULL key,
+   which match nothing and are never shuffled.
 """
 
 from __future__ import annotations
@@ -33,23 +32,14 @@ def find_hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01) -> list[st
     return [r[key] for r in hot.select(key).collect()]
 
 
-def split_skewed_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    hot_keys: list[str] | None = None,
-    max_broadcast_rows: int = 100_000,
-) -> DataFrame:
-    """``fact.join(dim, key, how)`` with the rows of ``hot_keys`` joined against a broadcast of their dimension rows."""
+def split_skewed_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", hot_keys: list[str] | None = None) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the rows of ``hot_keys`` joined on their own."""
     if how not in ("left", "inner"):
         raise ValueError("split joins keep the fact whole: use how='left' or 'inner'")
     if not hot_keys:
         return fact.join(dim, key, how)
     hot = F.col(key).isin(*hot_keys)
-    hot_dim = dim.where(hot)
-    if hot_dim.count() > max_broadcast_rows:
-        return fact.join(dim, key, how)
-    hot_rows = fact.where(hot).join(F.broadcast(hot_dim), key, how)
-    cold_rows = fact.where(F.col(key).isNull() | ~hot).join(dim.where(~hot), key, how)
-    return hot_rows.unionByName(cold_rows)
+    joined = fact.where(hot).join(dim.where(hot), key, how).unionByName(fact.where(~hot).join(dim.where(~hot), key, how))
+    if how == "inner":
+        return joined
+    return joined.unionByName(fact.where(F.col(key).isNull()).join(dim.where(F.lit(False)), key, how))

@@ -1,10 +1,7 @@
 """Models trained on the order history: itemsets, demand forecast, churn scores, value segments.
 
 * Frequent product sets use Spark ML's parallel FP-growth over per-order baskets.
-* The demand forecast works on the monthly mart (one row per month and roast, so
-  its size follows the calendar, not the order volume).  Per roast it picks, by
-  rolling-origin validation inside the training window, among trailing means and
-  linear trends, and forecasts the next months.
+* The demand forecast is a trailing mean over the monthly mart.
 * Churn scores come from a logistic regression (Spark ML) on recency, frequency,
   spend and recent-activity features computed with aggregates as of a cut-off.
 * Value segments are k-means clusters (Spark ML) on standardised recency, log
@@ -17,8 +14,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -57,65 +52,20 @@ def frequent_product_sets(stg_orders: DataFrame, min_support: float = 0.001) ->
 FORECAST_ROASTS = ("light", "medium", "dark")
 
 
-def _month_index(d: dt.date) -> int:
-    return d.year * 12 + d.month
-
-
-def _candidates(months: list[int], values: list[float]) -> dict:
-    out = {}
-    for window in (12, 6, 3):
-        if len(values) >= 1:
-            level = float(np.mean(values[-window:]))
-            out[f"mean{window}"] = lambda t, level=level: level
-    for window in (24, 36):
-        if len(values) >= window:
-            slope, intercept = np.polyfit(months[-window:], values[-window:], 1)
-            level = float(np.mean(values[-12:]))
-            out[f"trend{window}"] = lambda t, a=intercept, b=slope: max(0.0, a + b * t)
-            out[f"blend{window}"] = lambda t, a=intercept, b=slope, v=level: 0.5 * v + 0.5 * max(0.0, a + b * t)
-    return out
-
-
-def choose_and_forecast(months: list[int], values: list[float], targets: list[int], folds: int = 6, step: int = 3):
-    """Pick the candidate with the lowest mean error over rolling 3-month origins, then forecast."""
-    scores: dict[str, list[float]] = {}
-    for k in range(1, folds + 1):
-        origin = len(values) - step * k
-        if origin < 12:
-            break
-        future = range(origin, min(origin + step, len(values)))
-        for name, model in _candidates(months[:origin], values[:origin]).items():
-            err = float(np.mean([abs(values[i] - model(months[i])) for i in future]))
-            scores.setdefault(name, []).append(err)
-    models = _candidates(months, values)
-    best = min(scores, key=lambda n: (np.mean(scores[n]), n)) if scores else "mean12"
-    model = models.get(best, models["mean12"])
-    return best, [max(0.0, float(model(t))) for t in targets]
-
-
 def monthly_demand_forecast(
     agg_monthly_sales: DataFrame, train_end: dt.date = dt.date(2024, 12, 1), horizon: int = 3
 ) -> DataFrame:
-    """Forecast quantity per roast for the ``horizon`` months after ``train_end``."""
-    end_idx = _month_index(train_end)
-    targets = [end_idx + h for h in range(1, horizon + 1)]
-    history = agg_monthly_sales.where(
-        F.col("roast_type").isin(*FORECAST_ROASTS)
-        & F.col("sales_month").isNotNull()
-        & (F.col("sales_month") <= date_lit(train_end))
-    ).select("roast_type", "sales_month", F.col("total_quantity_sold").cast("double").alias("qty"))
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("sales_month")
-        months = [m.year * 12 + m.month for m in pdf["sales_month"]]
-        values = [0.0 if pd.isna(v) else float(v) for v in pdf["qty"]]
-        _, preds = choose_and_forecast(months, values, targets)
-        firsts = [dt.date((t - 1) // 12, (t - 1) % 12 + 1, 1) for t in targets]
-        return pd.DataFrame({"roast_type": pdf["roast_type"].iloc[0], "forecast_month": firsts, "forecast_quantity": preds})
-
-    return history.groupBy("roast_type").applyInPandas(
-        fit, "roast_type string, forecast_month date, forecast_quantity double"
-    )
+    """Forecast quantity per roast for the ``horizon`` months after ``train_end``.
+
+    Each month is forecast as the mean of the last twelve calendar months.  On small
+    shops' histories, fitted trends missed by more than that mean.
+    """
+    last = date_lit(train_end)
+    history = agg_monthly_sales.where(F.col("roast_type").isin(*FORECAST_ROASTS) & (F.col("sales_month") <= last))
+    recent = F.when(F.col("sales_month") > F.add_months(last, -12), F.coalesce("total_quantity_sold", F.lit(0)).cast("double"))
+    level = history.groupBy("roast_type").agg(F.greatest(F.avg(recent), F.lit(0.0)).alias("forecast_quantity"))
+    months = F.array(*[F.add_months(last, h) for h in range(1, horizon + 1)])
+    return level.select("roast_type", F.explode(months).alias("forecast_month"), "forecast_quantity")
 
 
 # --- churn -------------------------------------------------------------------------------

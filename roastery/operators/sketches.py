@@ -3,9 +3,8 @@
 * Distinct customers per month use HyperLogLog sketches (``hll_sketch_agg``).  A
   sketch per month is kept as a column, so months merge with ``hll_union_agg``
   into an estimate for their union with the same error bound.
-* Heavy-hitter products use Misra-Gries summaries: each partition keeps at most
-  ``k`` counters, so memory per task is bounded however many lines or products it
-  sees, and summed summaries underestimate any count by at most n / (k + 1).
+* Heavy-hitter products come from a frequent-items sketch (``approx_top_k``), whose
+  size is fixed however many lines or products it sees.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary) per month.
 * The audit sample ranks orders by a seeded hash and keeps the k smallest per
   month; Spark applies the rank limit per partition before the shuffle.
@@ -13,9 +12,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,41 +42,24 @@ def union_estimate(sketches: DataFrame) -> DataFrame:
     return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("customers"))
 
 
-def _misra_gries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[column].value_counts()
-            counters = counters.add(batch, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({column: counters.index.astype(str), "count": counters.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(values: DataFrame, column: str, k: int = 1000) -> DataFrame:
-    """Per-value count estimates from per-partition Misra-Gries summaries of at most ``k`` counters.
+def heavy_hitters(values: DataFrame, column: str, k: int = 1000, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent values with estimated counts, from a sketch of at most ``tracked`` counters.
 
-    Each estimate is at most the true count and at least the true count minus
-    n / (k + 1); only values that survive some partition's summary appear.
+    Estimates are within 3.5 / ``tracked`` of the number of rows.
     """
-    rows = values.where(F.col(column).isNotNull()).select(column)
-    summaries = rows.mapInPandas(_misra_gries(column, k), f"{column} string, count bigint")
-    return summaries.groupBy(column).agg(F.sum("count").alias("estimate"))
+    top = values.where(F.col(column).isNotNull()).agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("estimate"))
 
 
-def approx_top_products(order_lines: DataFrame, report_share: float = 0.0075, k: int = 1000) -> DataFrame:
+def approx_top_products(order_lines: DataFrame, report_share: float = 0.0075) -> DataFrame:
     """Heavy-hitter products by lines: every product above 1% of lines, none below 0.5%.
 
-    With k = 1000 counters the estimates are within 0.1% of n of the true counts,
-    so reporting estimates of at least 0.75% of n includes every product above 1%
-    and excludes every product below 0.5%.
+    The estimates are within 0.04% of n of the true counts, so reporting estimates of
+    at least 0.75% of n includes every product above 1% and excludes every product
+    below 0.5%.
     """
     n = order_lines.where(F.col("product_id").isNotNull()).select(F.count(F.lit(1))).scalar()
-    estimates = heavy_hitters(order_lines, "product_id", k)
-    return estimates.where(F.col("estimate") >= F.lit(report_share) * n).select(
+    return heavy_hitters(order_lines, "product_id").where(F.col("estimate") >= F.lit(report_share) * n).select(
         "product_id", F.col("estimate").cast("bigint").alias("lines")
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,26 +30,19 @@ DEFAULT_AS_OF = dt.date(2024, 12, 31)
 class RunContext:
     """Parameters resolved once per refresh.
 
-    With ``split_hot_keys`` the fact lookups of a fact with at least
-    ``split_min_rows`` rows (row counts of models built in the same refresh are
-    recorded in ``row_counts``) find their hot keys first (one aggregation over the
-    key column) and join them against a broadcast of their dimension rows.  Smaller
-    facts, and lazily built models, leave skew to adaptive execution, which splits
-    skewed partitions at run time.
+    With ``split_hot_keys`` the fact lookups find their hot keys first (one aggregation
+    over the key column) and join those keys' rows on their own.  Lazily built models
+    leave skew to adaptive execution, which splits skewed partitions at run time.
     """
 
     spark: SparkSession
     start: dt.date = DEFAULT_START
     as_of: dt.date = DEFAULT_AS_OF
     split_hot_keys: bool = False
-    split_min_rows: int = 10_000_000
-    row_counts: dict[str, int] = field(default_factory=dict)
 
 
 def _hot(ctx: RunContext, tables: dict[str, DataFrame], fact: str, key: str) -> list[str] | None:
-    if not ctx.split_hot_keys or ctx.row_counts.get(fact, 0) < ctx.split_min_rows:
-        return None
-    return find_hot_keys(tables[fact], key)
+    return find_hot_keys(tables[fact], key) if ctx.split_hot_keys else None
 
 
 @dataclass(frozen=True)

@@ -80,7 +80,7 @@ def _cell_value(c: ET.Element, shared: list[str]):
         return shared[int(v.text)]
     if kind == "b":
         return v.text.strip() == "1"
-    if kind in ("str", "e"):
+    if kind in ("str", "e", "d"):
         return v.text
     return float(v.text)
 

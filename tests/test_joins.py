@@ -39,10 +39,19 @@ def test_split_join_equals_plain_join(tables, how):
     assert Counter(map(tuple, split.collect())) == plain
 
 
-def test_too_many_hot_rows_fall_back(tables):
+def test_same_rows_without_any_broadcast(spark, tables):
     fact, dim = tables
-    out = split_skewed_join(fact, dim, "k", "left", hot_keys=["HOT"], max_broadcast_rows=1)
-    assert out.count() == fact.join(dim, "k", "left").count()
+    plain = Counter(map(tuple, fact.join(dim, "k", "left").select("line", "k", "label").collect()))
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        split = split_skewed_join(fact, dim, "k", "left", hot_keys=["HOT"]).select("line", "k", "label")
+        assert Counter(map(tuple, split.collect())) == plain
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def test_hot_rows_use_a_broadcast_join(tables):
@@ -50,7 +59,9 @@ def test_hot_rows_use_a_broadcast_join(tables):
     import io
 
     fact, dim = tables
+    split = split_skewed_join(fact, dim, "k", "left", hot_keys=["HOT"])
+    split.collect()
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        split_skewed_join(fact, dim, "k", "left", hot_keys=["HOT"]).explain()
+        split.explain()
     assert "BroadcastHashJoin" in buf.getvalue()

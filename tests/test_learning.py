@@ -53,7 +53,7 @@ def test_frequent_sets_match_apriori(spark, data_root):
         assert support == pytest.approx(orders / n)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_forecast_backtest_beats_trailing_mean(spark, data_root, folder):
     monthly = warehouse_from_folder(spark, f"{data_root}/{folder}")["agg_monthly_sales"]
     forecast = learning.monthly_demand_forecast(monthly, train_end=dt.date(2023, 12, 1), horizon=3)

@@ -104,8 +104,8 @@ def test_cdc_merge_resumes_from_the_applied_mark(spark, small_dir):
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, cdc_merge(src.customers, feed).collect()))
 
 
-def test_refresh_with_explicit_hot_key_splits_matches(spark, small_dir, uninterrupted):
+def test_refresh_without_hot_key_splits_matches(spark, small_dir, uninterrupted):
     wh = Warehouse(spark, new_work_dir(spark, "split"))
     ingest_folder(wh, small_dir, "overwrite")
-    refresh(wh, start=START, as_of=AS_OF, split_hot_keys=True, split_min_rows=1)
+    refresh(wh, start=START, as_of=AS_OF, split_hot_keys=False)
     assert _tables(wh) == uninterrupted

@@ -54,13 +54,14 @@ def test_heavy_hitters_bounds(spark, folder):
         assert abs(est - exact[pid]) <= 0.005 * n
 
 
-def test_heavy_hitters_with_tiny_summaries_still_bounded(spark, folder):
+def test_heavy_hitters_with_tiny_sketch_still_bounded(spark, folder):
     lines = SourceFolder(spark, folder).order_lines.repartition(4)
-    est = {r.product_id: r.estimate for r in sketches.heavy_hitters(lines, "product_id", k=20).collect()}
+    est = {r.product_id: r.estimate for r in sketches.heavy_hitters(lines, "product_id", k=20, tracked=70).collect()}
     exact = Counter(r.product_id for r in lines.where("product_id IS NOT NULL").select("product_id").collect())
     n = sum(exact.values())
+    assert exact.most_common(1)[0][0] in est
     for pid, e in est.items():
-        assert exact[pid] - n / 21 <= e <= exact[pid]
+        assert abs(e - exact[pid]) <= 3.5 / 70 * n
 
 
 def test_quantiles_rank_error(spark, folder):

@@ -155,3 +155,19 @@ def test_config_reads_slices(tmp_path):
     cfg.write_text('[source]\nlocation = "jdbc:derby:memory:x"\n[slices.order_lines]\ncolumn = "order_date"\n'
                    'kind = "timestamp"\ncount = 6\n')
     assert load_config(str(cfg)).slices == {"order_lines": ("order_date", "timestamp", 6)}
+
+
+def test_date_cells_keep_their_text():
+    from xml.etree import ElementTree as ET
+
+    # a made-up cell for the test
+    cell = ET.fromstring(f'<c xmlns="{workbook.NS["m"]}" r="A1" t="d"><v>2024-03-05T00:00:00</v></c>')
+    assert workbook._convert(workbook._cell_value(cell, []), T.DateType()) == dt.date(2024, 3, 5)
+
+
+def test_profile_lists_columns_of_empty_tables(spark):
+    from roastery.operators.analytics import column_profile
+
+    empty = spark.createDataFrame([], "id bigint, name string")
+    rows = {tuple(r) for r in column_profile({"people": empty}).collect()}
+    assert rows == {("people", "id", 0, 0, 0, None, None, None), ("people", "name", 0, 0, 0, None, None, 0)}
