@@ -141,6 +141,39 @@ def _across(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _join_classes(labelled: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``labelled`` (band, id, label) with the labels of similar classes joined.
+
+    Each document is first compared with the likeliest ends of other classes, then with
+    all, until no classes join.
+    """
+    tried = None
+    while True:
+        pairs = _across(labelled)
+        if tried is None:
+            likeliest = Window.partitionBy("src").orderBy(F.desc("shared"), "dst")
+            pairs = pairs.withColumn("place", F.row_number().over(likeliest)).where(F.col("place") <= LIKELIEST)
+        else:
+            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
+        pairs = stored(pairs.select("src", "dst", "src_label", "dst_label"), "candidate-pairs")
+        found = stored(_confirmed(pairs, sets, similarity), "near-pairs")
+        if tried is not None and found.isEmpty():
+            return labelled
+        # Only the classes that meet are labelled anew, not all their members' links.
+        joined = component_labels(found.select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")))
+        joined = joined.select(F.col("id").alias("label"), F.col("label").alias("joined"))
+        labelled = stored(labelled.join(joined, "label", "left").select("band", "id", F.coalesce("joined", "label").alias("label")), "shared-bands")
+        tried = pairs.select("src", "dst") if tried is None else tried.unionByName(pairs.select("src", "dst"))
+
+
+def _band_pairs(labelled: DataFrame) -> DataFrame:
+    """(band, id, label) for every two bands of a document in which it still meets other classes."""
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+    bands = labelled.join(mixed, "band").groupBy("id", "label").agg(F.sort_array(F.collect_list("band")).alias("bands"))
+    both = F.expr("flatten(transform(bands, (a, i) -> transform(slice(bands, i + 2, size(bands)), b -> xxhash64(a, b))))")
+    return bands.select(F.explode(both).alias("band"), "id", "label")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id, class_id and kept for every document.
 
@@ -167,26 +200,14 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     # Texts move once, at every size, to those that may have partners.
     needed = banded.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     sets = stored(known.join(needed, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>, weights array<int>"), "shingle-sets")
-    # Each document is first compared with the likeliest ends of other classes, then with all, until no classes join.
-    labelled, tried = banded.withColumn("label", F.col("id")), None
-    while True:
-        pairs = _across(labelled)
-        if tried is None:
-            likeliest = Window.partitionBy("src").orderBy(F.desc("shared"), "dst")
-            pairs = pairs.withColumn("place", F.row_number().over(likeliest)).where(F.col("place") <= LIKELIEST)
-        else:
-            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
-        pairs = stored(pairs.select("src", "dst", "src_label", "dst_label"), "candidate-pairs")
-        found = stored(_confirmed(pairs, sets, similarity), "near-pairs")
-        if tried is not None and found.isEmpty():
-            break
-        # Only the classes that meet are labelled anew, not all their members' links.
-        joined = component_labels(found.select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")))
-        joined = joined.select(F.col("id").alias("label"), F.col("label").alias("joined"))
-        labelled = stored(labelled.join(joined, "label", "left").select("band", "id", F.coalesce("joined", "label").alias("label")), "shared-bands")
-        tried = pairs.select("src", "dst") if tried is None else tried.unionByName(pairs.select("src", "dst"))
-    labels = labelled.select("id", "label").distinct()
-    named = classes.join(labels, "id", "left").select("content", F.coalesce("label", "id").alias("label"))
+    labelled = _join_classes(banded.withColumn("label", F.col("id")), sets, similarity)
+    # Where many classes share a band, its ends may hide similar ones between them; these meet again in pairs of bands.
+    finer = stored(_band_pairs(labelled).withColumnRenamed("label", "before"), "band-pairs")
+    again = _join_classes(finer.withColumnRenamed("before", "label"), sets, similarity)
+    renamed = finer.select("id", "before").distinct().join(again.select("id", "label").distinct(), "id").where("before != label")
+    renamed = renamed.groupBy(F.col("before").alias("label")).agg(F.min("label").alias("joined"))
+    labelled = labelled.select("id", "label").distinct().join(renamed, "label", "left").select("id", F.coalesce("joined", "label").alias("label"))
+    named = classes.join(labelled, "id", "left").select("content", F.coalesce("label", "id").alias("label"))
     found = signed_texts.join(named, "content", "left").select("doc_id", F.coalesce("label", "doc_id").alias("class_id"))
     rest = texts.where("doc_id is null or text is null").select("doc_id", F.col("doc_id").alias("class_id"))
     return found.unionByName(rest).select("doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept"))
