@@ -1,6 +1,6 @@
 """Sales analytics over the warehouse models.
 
-All reports aggregate before they join or rank, so hot keys (the house-blend product,
+Most reports aggregate before they join or rank, so hot keys (the house-blend product,
 the wholesale customer) are combined map-side and later shuffles move one row per
 group rather than one per order line.
 """
@@ -102,10 +102,11 @@ def top_products_monthly(int_orders_enriched: DataFrame, k: int = 10) -> DataFra
 def country_roast_sales(int_orders_enriched: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Yearly revenue and quantity by customer country and roast, with the roast's share of the country."""
     countries = stg_customers.select("customer_id", "country")
-    lines = int_orders_enriched.join(countries, "customer_id", "left")
-    groups = lines.groupBy(
-        F.year("order_date").cast("int").alias("year"), "country", "roast_type"
-    ).agg(
+    # Summed per customer first, so that the join moves a few rows even of the largest one.
+    per_customer = int_orders_enriched.groupBy("customer_id", F.year("order_date").cast("int").alias("year"), "roast_type").agg(
+        F.sum("total_sales").cast(MONEY_SUM).alias("total_sales"), F.sum("quantity").alias("quantity")
+    )
+    groups = per_customer.join(countries, "customer_id", "left").groupBy("year", "country", "roast_type").agg(
         F.sum("total_sales").cast(MONEY_SUM).alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
     )

@@ -118,7 +118,10 @@ DQ_TIER_LOGIC_SQL = _with(_TIER_LOGIC)
 _DATE_GAPS = """SELECT date_day, prev_date FROM (
     SELECT date_day, lag(date_day) OVER (ORDER BY date_day) AS prev_date FROM dim_date) g
 WHERE prev_date IS NOT NULL AND date_day <> CAST(prev_date + INTERVAL 1 DAY AS DATE)"""
-DQ_DATE_GAPS_SQL = _with(_DATE_GAPS)
+DQ_DATE_GAPS_SQL = _with("""SELECT order_date, prev_date FROM (
+    SELECT order_date, lag(order_date) OVER (ORDER BY order_date) AS prev_date
+    FROM (SELECT DISTINCT order_date FROM stg_orders WHERE order_date IS NOT NULL)) g
+WHERE order_date > prev_date + INTERVAL 1 DAY""")
 
 _PRODUCT_NON_NEGATIVE = """SELECT product_id, unit_price, price_per_100g, profit FROM dim_products
 WHERE unit_price < 0 OR price_per_100g < 0 OR profit < 0"""

@@ -125,7 +125,9 @@ def dq_tier_logic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_date_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.date_gaps(_warehouse(spark, source_dir)["dim_date"])
+    """Days with orders whose previous day with orders isn't the day before."""
+    days = _warehouse(spark, source_dir)["stg_orders"].where("order_date is not null").select("order_date").distinct()
+    return quality.date_gaps(days, "order_date")
 
 
 def dq_product_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:

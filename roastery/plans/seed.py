@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import re
+import tomllib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,6 +28,19 @@ def _message(err: Exception) -> str:
     return re.sub(r"\bo\d+\.", "", useful[0]).lstrip(": ")[:500]
 
 
+def load_seed_config(path: str) -> dict:
+    """Arguments of ``seed_tables`` from a TOML file.
+
+    ``workbooks`` is the folder, ``[database]`` holds url and JDBC properties, and every
+    ``[[tables]]`` names a sheet, its table and the schema in SQL form.
+    """
+    with open(path, "rb") as fh:
+        cfg = tomllib.load(fh)
+    database = {k: str(v) for k, v in cfg["database"].items()}
+    plan = [(t["sheet"], t["table"], T.StructType.fromDDL(t["schema"])) for t in cfg["tables"]]
+    return {"workbook_dir": cfg["workbooks"], "plan": plan, "url": database.pop("url"), "properties": database}
+
+
 def seed_tables(
     spark: SparkSession,
     workbook_dir: str,
