@@ -24,6 +24,7 @@ from roastery.operators.components import component_labels
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 LIKELIEST = 2
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 500_000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -166,12 +167,46 @@ def _join_classes(labelled: DataFrame, sets: DataFrame, similarity: float) -> Da
         tried = pairs.select("src", "dst") if tried is None else tried.unionByName(pairs.select("src", "dst"))
 
 
-def _band_pairs(labelled: DataFrame) -> DataFrame:
-    """(band, id, label) for every two bands of a document in which it still meets other classes."""
-    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    bands = labelled.join(mixed, "band").groupBy("id", "label").agg(F.sort_array(F.collect_list("band")).alias("bands"))
-    both = F.expr("flatten(transform(bands, (a, i) -> transform(slice(bands, i + 2, size(bands)), b -> xxhash64(a, b))))")
-    return bands.select(F.explode(both).alias("band"), "id", "label")
+def _block_links(table: pa.Table, similarity: float) -> pa.Table:
+    """(src, dst) labels of the classes that similar documents join, from all pairs of the parts ``low`` and ``high`` of a band."""
+    labels, part = table.column("label").to_numpy(), table.column("part").to_numpy()
+    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    lists = [table.column(c).combine_chunks() for c in ("shingles", "weights")]
+    shingle, weight = lists[0].flatten().to_numpy().view(np.uint64), lists[1].flatten().to_numpy()
+    stops = np.cumsum(lists[0].value_lengths().to_numpy())
+    starts = np.append(0, stops[:-1])
+    share = weight / np.repeat(np.add.reduceat(weight, starts), stops - starts)
+    place = np.unique(shingle, return_inverse=True)[1]
+    own, joined, found = np.zeros(len(shingle)), labels.copy(), []
+    for i in np.flatnonzero(part == low):
+        span = slice(starts[i], stops[i])
+        own[place[span]] = share[span]
+        # The similarity never exceeds the overlap of the relative weights.
+        overlap = np.add.reduceat(np.minimum(own[place], share), starts)
+        own[place[span]] = 0
+        for j in np.flatnonzero((part == high) & (joined != joined[i]) & (overlap >= similarity - 1e-9)):
+            other = slice(starts[j], stops[j])
+            if joined[i] != joined[j] and probability_jaccard(shingle[span], weight[span], shingle[other], weight[other]) >= similarity - 1e-12:
+                found.append((labels[i], labels[j]))
+                joined[joined == joined[j]] = joined[i]
+    return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+
+
+def _remaining_links(labelled: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) labels of the classes joined by any two similar documents that share a band.
+
+    Bands are cut into parts of bounded size, and every two parts meet in a task of their own.
+    """
+    sized = labelled.join(sets.select("id", F.size("shingles").alias("size")), "id")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("parts")
+    same = [F.count("*").alias("texts"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("members")]
+    mixed = sized.groupBy("band").agg(parts, *same, F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
+    # Bands with the same documents are compared once.
+    mixed = mixed.groupBy("texts", "least", "members").agg(F.min(F.struct("band", "parts")).alias("one")).select("one.*")
+    placed = labelled.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    blocks = placed.select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "label")
+    return blocks.join(sets, "id").groupBy("band", "low", "high").applyInArrow(lambda table: _block_links(table, similarity), "src long, dst long")
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -201,12 +236,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     needed = banded.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     sets = stored(known.join(needed, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>, weights array<int>"), "shingle-sets")
     labelled = _join_classes(banded.withColumn("label", F.col("id")), sets, similarity)
-    # Where many classes share a band, its ends may hide similar ones between them; these meet again in pairs of bands.
-    finer = stored(_band_pairs(labelled).withColumnRenamed("label", "before"), "band-pairs")
-    again = _join_classes(finer.withColumnRenamed("before", "label"), sets, similarity)
-    renamed = finer.select("id", "before").distinct().join(again.select("id", "label").distinct(), "id").where("before != label")
-    renamed = renamed.groupBy(F.col("before").alias("label")).agg(F.min("label").alias("joined"))
-    labelled = labelled.select("id", "label").distinct().join(renamed, "label", "left").select("id", F.coalesce("joined", "label").alias("label"))
+    # Where many classes share a band, its ends may hide similar documents between them.
+    links = stored(_remaining_links(labelled, sets, similarity), "remaining-links")
+    joined = component_labels(links).select(F.col("id").alias("label"), F.col("label").alias("joined"))
+    labelled = labelled.select("id", "label").distinct().join(joined, "label", "left").select("id", F.coalesce("joined", "label").alias("label"))
     named = classes.join(labelled, "id", "left").select("content", F.coalesce("label", "id").alias("label"))
     found = signed_texts.join(named, "content", "left").select("doc_id", F.coalesce("label", "doc_id").alias("class_id"))
     rest = texts.where("doc_id is null or text is null").select("doc_id", F.col("doc_id").alias("class_id"))
