@@ -38,16 +38,30 @@ LETTERS = (
 DIGITS, HEX, LOWER = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Господин|Госпожа"
 
+# Countries by the length of their bank accounts.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC",
+}
+_PRINTED = "|".join(
+    rf"(?:{countries})\d{{2}}(?: [A-Z0-9]{{4}}){{{size // 4 - 1}}}" + (f" [A-Z0-9]{{{size % 4}}}" if size % 4 else "") for size, countries in ACCOUNT_LENGTHS.items()
+)
+# Of other lengths, only groups with a digit belong to the account.
+_GROUP = " (?=[A-Z]*[0-9])[A-Z0-9]"
+
 _NUMBERS = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})"
     r"|(?P<cloud_key>\bAKIA[0-9A-Z]{16}\b)"
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
-    r"|(?P<account>\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)\b)"
+    rf"|(?P<account>\b(?:{_PRINTED}|[A-Z]{{2}}\d{{2}}(?:[A-Z0-9]{{11,30}}|(?:{_GROUP}{{4}}){{3,7}}(?:{_GROUP}{{1,3}})?))\b)"
     r"|(?P<card>(?<![\w+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w))"
     r"|(?P<social>\b\d{3}-\d{2}-\d{4}\b)"
 )
 _MARKS = re.compile(r"[\d@]+")
+_MARKS_AND_KEYS = re.compile(r"[\d@]+|AKIA")
+_LETTER_GROUPS = re.compile(r"(?: [A-Z]{1,4}\b\S*)+")
 _SPACE = re.compile(r"\s")
 _SECRET_WORDS = ("password", "passwd", "pwd", "token", "secret", "api_key", "api-key", "apikey")
 _WORDS = re.compile(
@@ -58,9 +72,13 @@ _TITLED = tuple(t + end for t in re.sub(r"(\w)\?", "", TITLES).split("|") + ["He
 
 
 def _regions(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of neighbouring words that hold a digit or an at sign; no entity with either reaches beyond one."""
+    """Stretches of neighbouring words that hold a digit, an at sign or the start of a cloud key, with the short upper-case words after them.
+
+    No entity reaches beyond one: bank accounts start with a digit in their first word,
+    and their other groups may be letters only.
+    """
     start = stop = None
-    for mark in _MARKS.finditer(text):
+    for mark in (_MARKS_AND_KEYS if "AKIA" in text else _MARKS).finditer(text):
         if stop is not None and mark.start() < stop:
             continue
         low = mark.start()
@@ -72,6 +90,8 @@ def _regions(text: str) -> Iterator[tuple[int, int]]:
                 yield start, stop
             start = low
         stop = space.start() if space else len(text)
+        groups = _LETTER_GROUPS.match(text, stop)
+        stop = groups.end() if groups else stop
     if stop is not None:
         yield start, stop
 
