@@ -96,6 +96,12 @@ def _regions(text: str) -> Iterator[tuple[int, int]]:
         yield start, stop
 
 
+def _mentions(names: set[str]) -> re.Pattern | None:
+    """Whole-word mentions of these names or their surnames, longest first."""
+    known = names | {name.split(" ")[-1] for name in names}
+    return re.compile(rf"\b(?P<name>{'|'.join(map(re.escape, sorted(known, key=lambda n: (-len(n), n))))})\b") if known else None
+
+
 def luhn(digits: str) -> bool:
     """Whether a card number passes its check digit."""
     doubled = [int(d) * (2 if i % 2 else 1) for i, d in enumerate(reversed(digits))]
@@ -214,15 +220,20 @@ class Surrogates:
         def numbers(section: str) -> str:
             parts, at = [], 0
             for start, stop in _regions(section):
-                parts += [section[at:start], _NUMBERS.sub(swap, section[start:stop])]
-                at = stop
-            return "".join(parts) + section[at:]
+                for match in _NUMBERS.finditer(section[start:stop]):
+                    parts += [again(section[at : start + match.start()]), swap(match)]
+                    at = start + match.end()
+            return "".join(parts) + again(section[at:])
 
         # Secrets and names first: a number inside a secret is no number of its own.
         low = text.lower()
         worded = any(w in low for w in _SECRET_WORDS) or any(t in text for t in _TITLED)
+        matches = list(_WORDS.finditer(text)) if worded else []
+        # Who is named with a title once is replaced without it too.
+        mentions = _mentions({m["name"] for m in matches if m["name"]})
+        again = lambda part: mentions.sub(swap, part) if mentions else part
         parts, at = [], 0
-        for match in _WORDS.finditer(text) if worded else ():
+        for match in matches:
             parts += [numbers(text[at : match.start()]), swap(match)]
             at = match.end()
         return "".join(parts) + numbers(text[at:]), found
