@@ -31,10 +31,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest id."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    with_id = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return with_id.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """One document of each class of near duplicates: the one with the smallest id.
+
+    Texts that share a doc_id are documents of their own; all but one of them are compared
+    under a number made from their hash, so that none is dropped for another's copies.
+    """
+    content = F.xxhash64("text")
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(content).alias("_first"), F.max(content).alias("_last"))
+    shared = stored(texts.where("_first < _last").select("doc_id", "_first"), "shared-ids")
+    # Made numbers lie above 2^62, so the smallest id of a class stays a given one where there is any.
+    made = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    number = F.when(content != F.col("_first"), made).otherwise(F.col("doc_id").cast("long"))
+    numbered = docs.where("doc_id is not null").join(shared, "doc_id", "left").withColumn("_number", number)
+    gone = near_duplicates(numbered.select(F.col("_number").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_number")).distinct()
+    with_id = numbered.join(gone, "_number", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return with_id.unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
