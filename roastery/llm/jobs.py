@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from roastery.llm import near_duplicates as near
 from roastery.llm import nearest_vectors as search
-from roastery.llm import packing, piece_codes, quality, surrogates, toxicity, url_rules
+from roastery.llm import packing, piece_codes, quality, surrogates, token_files, toxicity, url_rules
 from roastery.llm import repeated_passages as passages
 from roastery.llm import vector_duplicates as duplicates
+from roastery.session import new_work_dir
 from roastery.sources.tables import read_source
 
 
@@ -71,3 +72,10 @@ def private_surrogates(spark: SparkSession, source_dir: str, key: bytes = b"roas
     """Every document with its personal data replaced; pass a secret ``key`` for texts that leave the house."""
     replaced = surrogates.with_surrogates(read_source(spark, source_dir, "documents"), key)
     return replaced.select("doc_id", F.size("entities").alias("n_entities"), "text", "entities")
+
+
+def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed files and check them off from there."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_token_files(read_source(spark, source_dir, "documents"), path)
+    return token_files.read_token_files(spark, path, with_ids=False)
