@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roastery.llm import near_duplicates as near
 from roastery.llm import nearest_vectors as search
 from roastery.llm import packing, piece_codes, quality, surrogates, token_files, toxicity, url_rules
+from roastery.llm import ranked_search as lexical
 from roastery.llm import repeated_passages as passages
 from roastery.llm import vector_duplicates as duplicates
 from roastery.session import new_work_dir
@@ -79,3 +80,8 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(read_source(spark, source_dir, "documents"), path)
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return lexical.ranked_search(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))

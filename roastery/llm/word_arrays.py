@@ -83,8 +83,11 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_B
         start = stop
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Word positions of every text; null and empty texts have none.  ``lower`` folds A-Z."""
+def split_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Word positions of every text; null and empty texts have none.
+
+    ``lower`` folds A-Z; ``gaps`` marks the bytes between words, white space by default.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     low, high = int(offsets[0]), int(offsets[-1])
@@ -94,7 +97,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - low
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     inside[-8:] = False
     size = len(data) - 8
     begins, stops = inside.copy(), inside.copy()
