@@ -193,7 +193,8 @@ def _pairs(rows: np.ndarray) -> pa.RecordBatch:
 
 def _scores(documents: DataFrame, pairs: DataFrame, queries: Queries) -> DataFrame:
     """(item, doc_id, score) of the given documents, exactly; scores of 0 are left out."""
-    wanted = pairs.groupBy("doc_id", "content").agg(F.collect_set("item").alias("items"))  # no more than ITEMS_AT_ONCE and a few
+    # Stored, so that Spark knows its size and broadcasts it if that is small instead of shuffling the texts.
+    wanted = stored(pairs.groupBy("doc_id", "content").agg(F.collect_set("item").alias("items")), "search-candidates")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
