@@ -60,13 +60,19 @@ PRODUCT_HINTS: dict[str, str] = {
     "profit": "double",
 }
 
-# Source table -> (raw table name, hints).
+# Source table -> (raw table name, hints); order lines are called orders in some sources.
 RAW_TABLES: dict[str, tuple[str, dict[str, str]]] = {
     "customers": ("customers", CUSTOMER_HINTS),
     "products": ("products", PRODUCT_HINTS),
     "order_lines": ("orders", ORDER_HINTS),
+    "orders": ("orders", ORDER_HINTS),
 }
 
+
+def raw_table(source_name: str) -> tuple[str, dict[str, str]]:
+    """The raw name and type hints of a source table; one without declared types keeps its name and types."""
+    return RAW_TABLES.get(source_name, (source_name, {}))
+
 LOAD_ID = "_load_id"
 ROW_ID = "_row_id"
 

@@ -1,89 +1,179 @@
 """Layered Parquet tables under one warehouse root.
 
-Tables live at ``<root>/<layer>/<name>``.  The root is a shared folder (HDFS, object
-store or a cluster file system) passed by the caller.  Replacing a table overwrites
-its folder; appending widens the schema first when the new load brings new columns.
-Run bookkeeping (which stages and models a run id has finished) is kept as small
-marker datasets under ``<root>/_runs/<run_id>``, written only after the data they
-describe is committed.
+The root is a shared folder (HDFS, object store or a cluster file system) passed by the
+caller.  Every write of a table goes to a new folder below ``<root>/<layer>/<name>``.  Which
+folders make up a table, and its schema, stands in the list of tables, a small numbered
+file below ``<root>/_tables``.  Readers see the newest list, so they switch to finished
+folders in one step, for one table or for several at once, and a write that stops half way
+leaves the old tables readable.  One job at a time may publish to a warehouse.
+
+Tables can be cut into parts by a key.  Then a change rewrites only the parts that it
+touches, and the others keep their files.
+
+Run bookkeeping (which stages and models a run id has finished) is kept as small marker
+files under ``<root>/_runs/<run_id>``, written only after the data they describe.
 """
 
 from __future__ import annotations
 
 import json
+import threading
+import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RAW = "raw"
 LAYERS = ("raw", "staging", "intermediate", "marts")
+PART = "_part"
+TABLE_LIST = "_tables"
 
 
 class SchemaConflict(ValueError):
     """An appended load changes the type of an existing column."""
 
 
+class SharedFiles:
+    """Small text files in any file system that Spark reaches."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _at(self, path: str):
+        place = self.jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.conf), place
+
+    def names(self, folder: str) -> list[str]:
+        files, place = self._at(folder)
+        return sorted(s.getPath().getName() for s in files.listStatus(place)) if files.exists(place) else []
+
+    def read(self, path: str) -> str:
+        files, place = self._at(path)
+        stream = files.open(place)
+        try:
+            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write(self, path: str, text: str) -> None:
+        """Write a file that appears under its name only when it is whole."""
+        folder, name = path.rsplit("/", 1)
+        files, place = self._at(f"{folder}/.{name}.{uuid.uuid4().hex[:8]}")
+        stream = files.create(place)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if not files.rename(place, self._at(path)[1]):
+            raise OSError(f"cannot write {path}")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = SharedFiles(spark)
+        self._publishing = threading.Lock()
+
+    # --- the list of tables -----------------------------------------------------
+
+    def listing(self) -> dict:
+        """The newest list: ``tables`` by layer and name, and the ``marks`` of the jobs that published them."""
+        versions = [n for n in self.files.names(f"{self.root}/{TABLE_LIST}") if n.endswith(".json")]
+        if not versions:
+            return {"version": 0, "tables": {}, "marks": {}}
+        return json.loads(self.files.read(f"{self.root}/{TABLE_LIST}/{versions[-1]}"))
+
+    def publish(self, tables: dict[tuple[str, str], dict], **marks: str) -> None:
+        """Let readers see these written tables from now on, all at once."""
+        with self._publishing:
+            listing = self.listing()
+            listing["version"] += 1
+            listing["tables"] |= {f"{layer}/{name}": table for (layer, name), table in tables.items()}
+            listing["marks"] |= marks
+            self.files.write(f"{self.root}/{TABLE_LIST}/{listing['version']:010d}.json", json.dumps(listing))
 
     # --- tables -------------------------------------------------------------
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name))
-            return True
-        except AnalysisException:
-            return False
+    def table(self, layer: str, name: str) -> dict | None:
+        """What the list says about a table: schema, key, number of parts and (part, folder) pairs."""
+        return self.listing()["tables"].get(f"{layer}/{name}")
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """A stored table; files of earlier, narrower loads read their missing columns as NULL."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, name))
+    def exists(self, layer: str, name: str) -> bool:
+        return self.table(layer, name) is not None
 
-    def replace(self, layer: str, name: str, df: DataFrame) -> None:
-        """Fully replace a table: nothing from an earlier write survives."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+    def rows_of(self, table: dict, parts: set[int] | None = None) -> DataFrame:
+        """The rows of a written table, or of some of its parts, whether it is published yet or not.
 
-    def append(self, layer: str, name: str, df: DataFrame) -> None:
-        """Append a load, widening the table when the load brings new columns.
+        Columns that came with a later load read as NULL in earlier files.
+        """
+        schema = StructType.fromJson(table["schema"])
+        folders = [f"{self.root}/{folder}" for part, folder in table["folders"] if parts is None or part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-        Columns the table has but the load lacks are written as typed NULLs, so every
-        file carries the full current schema; a load that changes an existing column's
-        type is rejected before anything is written.
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A stored table."""
+        table = self.table(layer, name)
+        if table is None:
+            raise LookupError(f"no table {layer}.{name} in {self.root}")
+        return self.rows_of(table)
+
+    def write(self, layer: str, name: str, df: DataFrame, key: str | None = None, parts: int = 1) -> dict:
+        """Write a table's rows to a new folder; readers see them once the returned entry is published."""
+        folder = f"{layer}/{name}/{uuid.uuid4().hex[:12]}"
+        table = {"schema": df.schema.jsonValue(), "key": key, "parts": parts}
+        if parts == 1:
+            df.write.parquet(f"{self.root}/{folder}")
+            return table | {"folders": [[0, folder]]}
+        parted = df.withColumn(PART, part_of(key, parts))
+        # Rows of a part come together, in several tasks if there are many.
+        parted.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        found = [n for n in self.files.names(f"{self.root}/{folder}") if n.startswith(f"{PART}=")]
+        return table | {"folders": [[int(n.split("=")[1]), f"{folder}/{n}"] for n in found]}
+
+    def replace(self, layer: str, name: str, df: DataFrame, key: str | None = None, parts: int = 1) -> None:
+        """Fully replace a table: readers see nothing from an earlier write any more."""
+        self.publish({(layer, name): self.write(layer, name, df, key, parts)})
+
+    def extended(self, layer: str, name: str, df: DataFrame) -> dict:
+        """Write a load and return the table with it, widened by columns that the load brings.
+
+        A load that changes an existing column's type is rejected before anything is written.
         """
-        if self.exists(layer, name):
-            current = {f.name: f.dataType for f in self.read(layer, name).schema.fields}
-            incoming = {f.name: f.dataType for f in df.schema.fields}
-            for col, dtype in incoming.items():
-                if col in current and current[col] != dtype:
-                    raise SchemaConflict(f"{layer}.{name}.{col}: {current[col].simpleString()} -> {dtype.simpleString()}")
-            missing = [F.lit(None).cast(t).alias(c) for c, t in current.items() if c not in incoming]
-            df = df.select("*", *missing)
-        df.write.mode("append").parquet(self.path(layer, name))
+        table = self.table(layer, name)
+        if table is None:
+            return self.write(layer, name, df)
+        fields = {f.name: f for f in StructType.fromJson(table["schema"]).fields}
+        for f in df.schema.fields:
+            if f.name in fields and fields[f.name].dataType != f.dataType:
+                raise SchemaConflict(f"{layer}.{name}.{f.name}: {fields[f.name].dataType.simpleString()} -> {f.dataType.simpleString()}")
+        added = self.write(layer, name, df, table["key"], table["parts"])
+        schema = StructType([*fields.values(), *(f for f in df.schema.fields if f.name not in fields)])
+        return table | {"schema": schema.jsonValue(), "folders": table["folders"] + added["folders"]}
+
+    def append(self, layer: str, name: str, df: DataFrame) -> None:
+        """Append a load, widening the table when the load brings new columns."""
+        self.publish({(layer, name): self.extended(layer, name, df)})
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 
     # --- run bookkeeping ------------------------------------------------------
 
-    def _marker_dir(self, run_id: str, kind: str) -> str:
-        return f"{self.root}/_runs/{run_id}/{kind}"
-
     def mark_done(self, run_id: str, kind: str, item: str, **details) -> None:
         """Record that ``item`` of ``kind`` finished in ``run_id`` (after its data is committed)."""
         record = json.dumps({"item": item, **{k: str(v) for k, v in details.items()}})
-        marker = self.spark.range(0, 1, 1, 1).select(F.lit(record).alias("value"))
-        marker.write.mode("overwrite").text(f"{self._marker_dir(run_id, kind)}/{item}")
+        if item not in self.done(run_id, kind):
+            self.files.write(f"{self.root}/_runs/{run_id}/{kind}/{item}", record)
 
     def done(self, run_id: str, kind: str) -> set[str]:
         """Items of ``kind`` recorded as finished in ``run_id``."""
-        try:
-            markers = self.spark.read.text(f"{self._marker_dir(run_id, kind)}/*").collect()
-        except AnalysisException:
-            return set()
-        return {json.loads(r["value"])["item"] for r in markers}
+        return {n for n in self.files.names(f"{self.root}/_runs/{run_id}/{kind}") if not n.startswith(".")}
+
+
+def part_of(key: str, parts: int) -> Column:
+    """The part of a table that holds the rows of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")

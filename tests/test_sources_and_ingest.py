@@ -11,8 +11,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 from roastery.operators.raw import LOAD_ID, RAW_TABLES, ROW_ID, apply_type_hints
-from roastery.plans.ingest import DEFAULT_TABLES, IngestConfig, extract, ingest_tables, load_config
-from roastery.plans.layers import RAW, Warehouse
+from roastery.plans.ingest import DEFAULT_TABLES, IngestConfig, extract, ingest_configured, ingest_tables, load_config
+from roastery.plans.layers import RAW, SchemaConflict, Warehouse
 from roastery.session import new_work_dir
 from roastery.sources import jdbc, workbook
 from roastery.sources.tables import SourceFolder
@@ -157,6 +157,52 @@ def test_config_reads_slices(tmp_path):
     assert load_config(str(cfg)).slices == {"order_lines": ("order_date", "timestamp", 6)}
 
 
+def test_a_database_configuration_names_its_server_tables_and_dataset(tmp_path):
+    cfg = tmp_path / "config.toml"  # made-up credentials
+    cfg.write_text('[postgres]\nhost = "db"\nport = 5433\ndatabase = "shop"\nusername = "u"\npassword = "p"\n'
+                   '[pipeline]\ndataset_name = "landing"\n[tables]\nsource_tables = ["orders", "suppliers"]\n')
+    loaded = load_config(str(cfg))
+    assert (loaded.source, loaded.tables, loaded.dataset) == ("jdbc:postgresql://db:5433/shop", ("orders", "suppliers"), "landing")
+    assert (loaded.jdbc["user"], loaded.jdbc["password"]) == ("u", "p")
+
+
+def test_any_listed_table_loads_and_all_appear_together(spark, small_dir):
+    src, url = SourceFolder(spark, small_dir), _url()
+    suppliers = spark.createDataFrame([(1, 2.5), (None, None)], "supplier_id bigint, rating double")
+    jdbc.replace_table(src.order_lines, url, "orders")
+    jdbc.replace_table(suppliers, url, "suppliers")
+    wh = Warehouse(spark, new_work_dir(spark, "configured"))
+    config = IngestConfig(source=url, tables=("orders", "suppliers"), dataset="landing")
+    report = {r.table_name: (r.rows_loaded, r.columns_loaded) for r in ingest_configured(wh, config, "append").collect()}
+    assert report == {"orders": (src.order_lines.count(), 14), "suppliers": (2, 2)}
+    assert wh.listing()["version"] == 1 and not wh.exists(RAW, "orders")
+    assert dict(wh.read("landing", "orders").dtypes)["unit_price"] == "decimal(38,9)"
+    assert [c.lower() for c in wh.read("landing", "suppliers").columns] == ["supplier_id", "rating", LOAD_ID, ROW_ID]
+    with pytest.raises(Exception):  # no such table: nothing is written
+        ingest_configured(wh, IngestConfig(source=url, tables=("orders", "absent")), "append")
+    assert wh.listing()["version"] == 1
+
+
+def test_an_unfinished_write_leaves_the_table_readable(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "unfinished"))
+    wh.replace(RAW, "people", spark.createDataFrame([(1, "a")], "id bigint, name string"))
+    failing = spark.range(5).selectExpr("id", "raise_error('stopped') name")
+    with pytest.raises(Exception):
+        wh.replace(RAW, "people", failing)
+    wh.write(RAW, "people", spark.range(9).selectExpr("id", "'b' name"))  # written, but never published
+    assert wh.read(RAW, "people").collect() == [(1, "a")]
+
+
+def test_an_appended_load_widens_the_stored_schema(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "widened"))
+    wh.append(RAW, "people", spark.createDataFrame([(1, "a")], "id bigint, name string"))
+    wh.append(RAW, "people", spark.createDataFrame([("b", 7)], "name string, age int"))
+    assert wh.read(RAW, "people").columns == ["id", "name", "age"]
+    assert sorted(wh.read(RAW, "people").collect(), key=str) == [(1, "a", None), (None, "b", 7)]
+    with pytest.raises(SchemaConflict):
+        wh.append(RAW, "people", spark.createDataFrame([("x",)], "age string"))
+
+
 def test_date_cells_keep_their_text():
     from xml.etree import ElementTree as ET
 
