@@ -88,10 +88,13 @@ class Warehouse:
         """Let readers see these written tables from now on, all at once."""
         with self._publishing:
             listing = self.listing()
-            listing["version"] += 1
             listing["tables"] |= {f"{layer}/{name}": table for (layer, name), table in tables.items()}
             listing["marks"] |= marks
-            self.files.write(f"{self.root}/{TABLE_LIST}/{listing['version']:010d}.json", json.dumps(listing))
+            self._write_listing(listing)
+
+    def _write_listing(self, listing: dict) -> None:
+        listing["version"] += 1
+        self.files.write(f"{self.root}/{TABLE_LIST}/{listing['version']:010d}.json", json.dumps(listing))
 
     # --- tables -------------------------------------------------------------
 
@@ -158,6 +161,25 @@ class Warehouse:
         """Append a load, widening the table when the load brings new columns."""
         self.publish({(layer, name): self.extended(layer, name, df)})
 
+    def clear_unlisted(self) -> None:
+        """Empty every table folder that the newest list no longer names, so that no earlier copy of a row stays in storage.
+
+        Only folders that earlier lists or writes of this warehouse made are looked at; they
+        are overwritten by empty tables.  Readers of an earlier list lose their rows.
+        """
+        listing = self.listing()
+        listed = {folder for table in listing["tables"].values() for _, folder in table["folders"]}
+        cleared = set(listing.get("cleared", []))
+        for name in {*listing["tables"]}:
+            for load in self.files.names(f"{self.root}/{name}"):
+                parts = [f"{name}/{load}/{p}" for p in self.files.names(f"{self.root}/{name}/{load}") if p.startswith(f"{PART}=")]
+                for folder in parts or [f"{name}/{load}"]:
+                    if folder not in listed and folder not in cleared:
+                        self.spark.range(0).write.mode("overwrite").parquet(f"{self.root}/{folder}")
+                        cleared.add(folder)
+        with self._publishing:
+            self._write_listing(self.listing() | {"cleared": sorted(cleared)})
+
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 

@@ -47,6 +47,8 @@ def _hot(ctx: RunContext, tables: dict[str, DataFrame], fact: str, key: str) ->
 
 @dataclass(frozen=True)
 class Model:
+    """``PART_KEYS`` names the column by which a stored model can be cut into parts."""
+
     name: str
     layer: str
     inputs: tuple[str, ...]
@@ -102,6 +104,20 @@ MODELS: tuple[Model, ...] = (
     ),
 )
 
+PART_KEYS: dict[str, str] = {
+    "stg_customers": "customer_id",
+    "dim_customers": "customer_id",
+    "fct_customer_cohorts": "customer_id",
+    "agg_customer_product_lifetime": "customer_id",
+    "stg_products": "product_id",
+    "dim_products": "product_id",
+    "stg_orders": "product_id",
+    "int_orders_enriched": "product_id",
+    "fct_orders": "product_id",
+    "agg_daily_profitability": "order_date",
+    "agg_monthly_sales": "sales_month",
+}
+
 MODEL_NAMES: tuple[str, ...] = tuple(m.name for m in MODELS)
 MODEL_LAYERS: dict[str, str] = {m.name: m.layer for m in MODELS}
 
