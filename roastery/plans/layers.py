@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,16 +170,14 @@ class Warehouse:
         """
         listing = self.listing()
         listed = {folder for table in listing["tables"].values() for _, folder in table["folders"]}
-        cleared = set(listing.get("cleared", []))
-        for name in {*listing["tables"]}:
-            for load in self.files.names(f"{self.root}/{name}"):
-                parts = [f"{name}/{load}/{p}" for p in self.files.names(f"{self.root}/{name}/{load}") if p.startswith(f"{PART}=")]
-                for folder in parts or [f"{name}/{load}"]:
-                    if folder not in listed and folder not in cleared:
-                        self.spark.range(0).write.mode("overwrite").parquet(f"{self.root}/{folder}")
-                        cleared.add(folder)
+        known = listed | set(listing.get("cleared", []))
+        loads = [f"{name}/{load}" for name in listing["tables"] for load in self.files.names(f"{self.root}/{name}")]
+        inner = {load: [f"{load}/{n}" for n in self.files.names(f"{self.root}/{load}") if n.startswith(f"{PART}=")] for load in loads}
+        stale = [folder for load in loads for folder in inner[load] or [load] if folder not in known]
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            list(pool.map(lambda folder: self.spark.range(0, 0, 1, 1).write.mode("overwrite").parquet(f"{self.root}/{folder}"), stale))
         with self._publishing:
-            self._write_listing(self.listing() | {"cleared": sorted(cleared)})
+            self._write_listing(self.listing() | {"cleared": sorted(known - listed | set(stale))})
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()

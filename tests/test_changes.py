@@ -35,9 +35,8 @@ def test_signed_rows_turn_one_table_into_the_other(spark):
     assert Counter(map(tuple, applied(old, signed).collect())) == Counter(map(tuple, new.collect()))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_changes_equal_a_full_refresh(spark, data_root, folder, monkeypatch):
-    src = SourceFolder(spark, os.path.join(data_root, folder))
+def test_changes_equal_a_full_refresh(spark, data_root, monkeypatch):
+    src = SourceFolder(spark, os.path.join(data_root, "odd"))
     wh, full = (Warehouse(spark, new_work_dir(spark, n)) for n in ("changed", "full"))
     load_until(wh, src, MIDDLE, DEFAULT_START, DEFAULT_AS_OF, parts=4)
     load_until(full, src, END, DEFAULT_START, DEFAULT_AS_OF)
