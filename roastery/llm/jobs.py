@@ -69,9 +69,11 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return near.near_duplicates(read_source(spark, source_dir, "documents"))
 
 
-def private_surrogates(spark: SparkSession, source_dir: str, key: bytes = b"roastery") -> DataFrame:
-    """Every document with its personal data replaced; pass a secret ``key`` for texts that leave the house."""
-    replaced = surrogates.with_surrogates(read_source(spark, source_dir, "documents"), key)
+def private_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its personal data replaced under the session's key; fails if two entities share a surrogate."""
+    replaced = surrogates.with_surrogates(read_source(spark, source_dir, "documents"), surrogates.session_key(spark))
+    if not surrogates.clashes(replaced).isEmpty():
+        raise RuntimeError("two entities have the same surrogate")
     return replaced.select("doc_id", F.size("entities").alias("n_entities"), "text", "entities")
 
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.llm.storage import schema_with
@@ -25,8 +26,12 @@ from roastery.llm.word_arrays import text_slices
 
 # Given names by script and gender.
 GIVEN_NAMES = (
-    ("James", "John", "Robert", "Michael", "William", "David", "Thomas", "Daniel", "Paul", "Mark", "Peter", "Hans", "Carlos", "Pierre", "Juan", "Karl"),
-    ("Mary", "Anna", "Linda", "Susan", "Sarah", "Karen", "Nancy", "Laura", "Emma", "Julia", "Maria", "Sofia", "Claire", "Marie", "Elena", "Petra"),
+    ("James", "John", "Robert", "Michael", "William", "David", "Thomas", "Daniel", "Paul", "Mark", "Peter", "Hans", "Carlos", "Pierre", "Juan", "Karl",
+     "Kevin", "Brian", "Steven", "Andrew", "Joshua", "Richard", "Joseph", "Charles", "Matthew", "Anthony", "Stefan", "Jürgen", "Klaus", "Wolfgang", "Luis", "José",
+     "Miguel", "Antonio", "Javier", "Jean", "Michel", "François", "Louis", "Nicolas"),
+    ("Mary", "Anna", "Linda", "Susan", "Sarah", "Karen", "Nancy", "Laura", "Emma", "Julia", "Maria", "Sofia", "Claire", "Marie", "Elena", "Petra",
+     "Patricia", "Jennifer", "Elizabeth", "Barbara", "Jessica", "Lisa", "Emily", "Ashley", "Sabine", "Ursula", "Monika", "Katharina", "Carmen", "Lucía", "Isabel", "Ana",
+     "Pilar", "Teresa", "Nathalie", "Isabelle", "Sophie", "Camille", "Chloé", "Hélène"),
     ("Иван", "Пётр", "Алексей", "Дмитрий", "Сергей", "Андрей", "Михаил", "Николай"),
     ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Татьяна", "Светлана"),
 )
@@ -36,6 +41,11 @@ LETTERS = (
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
 DIGITS, HEX, LOWER = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
+# Phrases that a name follows.
+INTRODUCTIONS = (
+    "my name is", "i am", "i'm", "this is", "signed", "name", "ich heiße", "mein name ist", "ich bin", "je m'appelle", "je suis",
+    "me llamo", "mi nombre es", "soy", "меня зовут",
+)
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Господин|Госпожа"
 
 # Countries by the length of their bank accounts.
@@ -68,6 +78,10 @@ _WORDS = re.compile(
     rf"(?i:\b(?:{'|'.join(_SECRET_WORDS)})\b[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?)(?P<secret>[^\s\"',;]{{6,}})"
     rf"|\b(?:{TITLES})\b\.? (?P<name>[^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-zà-ÿ][^\W\d_]+)?)"
 )
+# Without a title, a name is a known given name before a surname, or capitalised words after an introduction.
+_SURNAME = r"(?:[ -][A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+){1,2}"
+_INTRODUCED = re.compile(rf":?,? (?P<name>[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+{_SURNAME})")
+_KNOWN = frozenset(name for names in GIVEN_NAMES for name in names)
 _TITLED = tuple(t + end for t in re.sub(r"(\w)\?", "", TITLES).split("|") + ["Herrn", "Señora", "Sra"] for end in ". ")
 
 
@@ -96,9 +110,25 @@ def _regions(text: str) -> Iterator[tuple[int, int]]:
         yield start, stop
 
 
+def _untitled(text: str, low: str) -> set[str]:
+    """Names that no title precedes; ``low`` is the text in lower case, place for place."""
+    found = set()
+    for given in _KNOWN.intersection(text.split()):
+        found.update(re.findall(rf"\b{given}{_SURNAME}", text))
+    for phrase in INTRODUCTIONS:
+        at = low.find(phrase)
+        while at >= 0:
+            match = _INTRODUCED.match(text, at + len(phrase))
+            if match and not (at and low[at - 1].isalnum()):
+                found.add(match["name"])
+            at = low.find(phrase, at + 1)
+    return found
+
+
 def _mentions(names: set[str]) -> re.Pattern | None:
     """Whole-word mentions of these names or their surnames, longest first."""
-    known = names | {name.split(" ")[-1] for name in names}
+    words = [name.split(" ") for name in names]
+    known = names | {" ".join(w[i:]) for w in words for i in range(1, len(w))} | {word for w in words for word in w[1:]}
     return re.compile(rf"\b(?P<name>{'|'.join(map(re.escape, sorted(known, key=lambda n: (-len(n), n))))})\b") if known else None
 
 
@@ -121,20 +151,24 @@ class Surrogates:
     def __init__(self, key: bytes):
         self.key = hashlib.blake2b(key, digest_size=32).digest()
 
-    def _permute(self, value: int, size: int, tweak: str) -> int:
-        """A keyed permutation of the numbers below ``size``: an eight-round Feistel network, repeated until in range."""
+    def _shuffled(self, value: int, size: int, tweak: str, back: bool = False) -> int:
+        """A keyed permutation of the numbers below ``size``, or its inverse: an eight-round Feistel network, repeated until in range."""
         half = max(1, ((size - 1).bit_length() + 1) // 2)
         mask = (1 << half) - 1
         while True:
-            left, right = value >> half, value & mask
-            for turn in range(8):
+            left, right = (value & mask, value >> half) if back else (value >> half, value & mask)
+            for turn in reversed(range(8)) if back else range(8):
                 message = f"{tweak}|{size}|{turn}|{right}".encode()
                 digest = hashlib.blake2b(message, key=self.key, digest_size=min(64, half // 8 + 9)).digest()
                 left, right = right, left ^ (int.from_bytes(digest, "little") & mask)
-            value = left << half | right
+            value = right << half | left if back else left << half | right
             if value < size:
                 return value
 
+    def _permute(self, value: int, size: int, tweak: str) -> int:
+        """The number after ``value`` on a keyed round through all numbers below ``size``, so none leads to itself."""
+        return self._shuffled((self._shuffled(value, size, tweak, back=True) + 1) % size, size, tweak)
+
     def _exchange(self, symbols: list[str], alphabets: list[str], kind: str, fits: Callable[[list[str]], bool] = lambda _: True) -> list[str]:
         """Other symbols from the same alphabets, permuted as one number until they fit."""
         size = value = 0
@@ -227,10 +261,12 @@ class Surrogates:
 
         # Secrets and names first: a number inside a secret is no number of its own.
         low = text.lower()
+        if len(low) != len(text):
+            low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         worded = any(w in low for w in _SECRET_WORDS) or any(t in text for t in _TITLED)
         matches = list(_WORDS.finditer(text)) if worded else []
-        # Who is named with a title once is replaced without it too.
-        mentions = _mentions({m["name"] for m in matches if m["name"]})
+        # Who is named once is replaced wherever the name or surname stands.
+        mentions = _mentions({m["name"] for m in matches if m["name"]} | _untitled(text, low))
         again = lambda part: mentions.sub(swap, part) if mentions else part
         parts, at = [], 0
         for match in matches:
@@ -244,6 +280,8 @@ def with_surrogates(documents: DataFrame, key: bytes, keep: tuple[str, ...] = ("
 
     ``entities`` holds each entity's kind, keyed digest and surrogate in reading order of
     the text's sections.  Null texts stay null; equal texts get equal surrogates; rows are independent.
+    Names are found after a title or an introduction ("my name is"), or by a known given
+    name before a surname; other names stay, so review texts that rely on them.
     """
     chosen = documents.select(*keep, F.col("text").alias("_text"))
     schema = schema_with(chosen.drop("_text"), "text string, entities array<struct<kind: string, entity: string, surrogate: string>>")
@@ -260,6 +298,16 @@ def with_surrogates(documents: DataFrame, key: bytes, keep: tuple[str, ...] = ("
     return chosen.mapInArrow(replace, schema)
 
 
+def session_key(spark: SparkSession) -> bytes:
+    """The secret key that the session sets as ``spark.roastery.surrogateKey``, or a new random one.
+
+    Set a key of your own to get the same surrogates in later runs; whoever knows it can
+    lead surrogates back.
+    """
+    given = spark.conf.get("spark.roastery.surrogateKey", None)
+    return given.encode() if given else secrets.token_bytes(32)
+
+
 def clashes(replaced: DataFrame) -> DataFrame:
     """Surrogates that stand for more than one entity, over all documents; there should be none."""
     found = replaced.select(F.explode("entities").alias("e")).select("e.kind", "e.entity", F.lower("e.surrogate").alias("surrogate")).distinct()
