@@ -14,7 +14,7 @@ from roastery.llm.near_duplicates import near_duplicates
 from roastery.llm.packing import pack_documents
 from roastery.llm.repeated_passages import remove_repeated_passages
 from roastery.llm.storage import stored
-from roastery.llm.surrogates import with_surrogates
+from roastery.llm.surrogates import session_key, with_surrogates
 from roastery.llm.toxicity import toxicity_scores
 from roastery.sources.tables import read_source
 
@@ -59,14 +59,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents with surrogates for personal data."""
-    replaced = with_surrogates(docs.select("text", F.struct([c for c in docs.columns if c != "text"]).alias("rest")), b"roastery", keep=("rest",))
+    """Documents with surrogates for personal data, under the key that the session sets or else a random one."""
+    others = F.struct([c for c in docs.columns if c != "text"]).alias("rest")
+    replaced = with_surrogates(docs.select("text", others), session_key(spark), keep=("rest",))
     return replaced.select("text", "rest.*").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Where each piece of each document stands in sequences of 1,024 tokens."""
-    return pack_documents(docs)
+    """The pieces of all documents in sequences of 1,024 tokens: their ids and where they stand."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
