@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.text import clean_lower, collapse_ws, digits_only, strip_ws
 from roastery.operators.components import component_labels
+from roastery.operators.history import CUSTOMER_ATTRIBUTES
 
 
 def identity_keys(customers: DataFrame, min_phone_digits: int = 7) -> DataFrame:
@@ -56,6 +57,33 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     )
 
 
+def master_records(customers: DataFrame, clusters: DataFrame, int_orders_enriched: DataFrame) -> DataFrame:
+    """One record per identity cluster, with its members' most frequent details and their joint orders.
+
+    Values are compared after cleaning; ties go to the smallest value.  ``clusters`` maps each
+    customer_id to its cluster_id.
+    """
+    members = clusters.select("customer_id", F.col("cluster_id").alias("master_id"))
+    records = customers.where(F.col("customer_id").isNotNull()).join(members, "customer_id")
+    cleaned = {c: clean_lower(c) if c == "email" else strip_ws(c) for c in CUSTOMER_ATTRIBUTES}
+    details = F.explode(F.array(*[F.struct(F.lit(c).alias("detail"), v.alias("value")) for c, v in cleaned.items()]))
+    votes = (
+        records.select("master_id", details.alias("d")).select("master_id", "d.*").where("value != ''")
+        .groupBy("master_id", "detail", "value").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("master_id", "detail").agg(F.min_by("value", F.struct(-F.col("n"), "value")).alias("value"))
+    )
+    chosen = votes.groupBy("master_id").agg(*[F.max(F.when(F.col("detail") == c, F.col("value"))).alias(c) for c in CUSTOMER_ATTRIBUTES])
+    # Summed per customer and order first, so a customer with very many lines meets the clusters with few rows.
+    orders = int_orders_enriched.groupBy("customer_id", "order_id").agg(F.sum("total_sales").alias("spend"))
+    bought = orders.join(members, "customer_id").groupBy("master_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("spend").cast("decimal(38,2)").alias("spend")
+    )
+    sizes = members.groupBy("master_id").agg(F.count(F.lit(1)).alias("member_ids"))
+    return sizes.join(chosen, "master_id", "left").join(bought, "master_id", "left").select(
+        "master_id", "member_ids", *CUSTOMER_ATTRIBUTES, F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "spend"
+    )
+
+
 # --- probable duplicates ---------------------------------------------------------------
 
 

@@ -6,6 +6,8 @@ fine as a test on small tables; the DataFrame code avoids both.
 
 from __future__ import annotations
 
+from roastery.operators.warehouse_sql import INT_ORDERS_ENRICHED_SQL
+
 _STRIP = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
 
 
@@ -45,3 +47,23 @@ CUSTOMER_IDENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE keys AS (
     SELECT id AS customer_id, min(label) AS cluster_id FROM reach GROUP BY id
 )
 SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM clusters"""
+
+_DETAILS = ("customer_name", "email", "phone_number", "address_line_1", "city", "country", "postcode", "loyalty_card")
+
+CUSTOMER_MASTER_RECORDS_SQL = f"""WITH clusters AS ({CUSTOMER_IDENTITY_CLUSTERS_SQL}), lines AS ({INT_ORDERS_ENRICHED_SQL}),
+votes AS (
+    SELECT cluster_id, detail, value, count(*) AS n
+    FROM (
+        {" UNION ALL ".join(f"SELECT customer_id, '{c}' AS detail, {_strip(f'lower({c})' if c == 'email' else c)} AS value FROM customers" for c in _DETAILS)}
+    ) JOIN clusters USING (customer_id) WHERE value <> '' GROUP BY ALL
+), chosen AS (
+    SELECT cluster_id, detail, value FROM votes
+    QUALIFY row_number() OVER (PARTITION BY cluster_id, detail ORDER BY n DESC, value) = 1
+), bought AS (
+    SELECT cluster_id, count(DISTINCT order_id) AS orders, sum(total_sales)::DECIMAL(38,2) AS spend
+    FROM lines JOIN clusters USING (customer_id) GROUP BY cluster_id
+), sizes AS (SELECT cluster_id, count(*) AS member_ids FROM clusters GROUP BY cluster_id)
+SELECT cluster_id AS master_id, member_ids,
+       {", ".join(f"(SELECT value FROM chosen c WHERE c.cluster_id = s.cluster_id AND detail = '{c}') AS {c}" for c in _DETAILS)},
+       coalesce(orders, 0) AS orders, spend
+FROM sizes s LEFT JOIN bought USING (cluster_id)"""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roastery.operators import history, identity
+from roastery.plans.layers import Warehouse
 from roastery.plans.models import warehouse_from_folder
+from roastery.plans.month_close import LEDGER, close_months
 from roastery.session import new_work_dir
 from roastery.sources.tables import SourceFolder
 from roastery.streaming.customers import CustomerUpserts
@@ -26,6 +30,22 @@ def customer_cdc_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_feed_into_store(spark, new_work_dir(spark, "cdc"), src.customers, src.customer_updates)
 
 
+def customer_master_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master record per identity cluster; the warehouse keeps which customer_id belongs to which."""
+    src, wh = SourceFolder(spark, source_dir), Warehouse(spark, new_work_dir(spark, "masters"))
+    wh.replace("marts", "customer_master_ids", identity.identity_clusters(src.customers).select("customer_id", "cluster_id"))
+    lines = warehouse_from_folder(spark, source_dir)["int_orders_enriched"]
+    return identity.master_records(src.customers, wh.read("marts", "customer_master_ids"), lines)
+
+
+def sales_month_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales ledger after closing the months year by year and then those still to come."""
+    wh, lines = Warehouse(spark, new_work_dir(spark, "ledger")), SourceFolder(spark, source_dir).order_lines
+    for through in [dt.date(year, 12, 1) for year in range(2019, 2025)] + [dt.date(9999, 12, 1)]:
+        close_months(wh, lines, through)
+    return wh.read(*LEDGER)
+
+
 def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.scd2_history(SourceFolder(spark, source_dir).customer_updates)
 

@@ -15,8 +15,9 @@ from tests.oracle import assert_same_rows
     [
         (change_jobs.duplicate_customer_candidates, sql.DUPLICATE_CUSTOMER_CANDIDATES_SQL),
         (change_jobs.customer_identity_clusters, sql.CUSTOMER_IDENTITY_CLUSTERS_SQL),
+        (change_jobs.customer_master_records, sql.CUSTOMER_MASTER_RECORDS_SQL),
     ],
-    ids=["duplicates", "clusters"],
+    ids=["duplicates", "clusters", "masters"],
 )
 def test_identity_matches_sql(spark, data_root, folder, job, statement):
     source_dir = f"{data_root}/{folder}"
