@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastery.operators import analytics, learning
+from roastery.operators import analytics, learning, projection, recommendations
 from roastery.plans.models import DEFAULT_AS_OF, warehouse_from_folder
 
 CHURN_TRAIN_CUTOFF = dt.date(2024, 1, 1)
@@ -34,3 +34,14 @@ def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     t = warehouse_from_folder(spark, source_dir)
     summary = analytics.customer_lifetime_summary(t["fct_orders"], t["int_orders_enriched"])
     return learning.value_segments(analytics.customer_rfm_scores(summary, DEFAULT_AS_OF))
+
+
+def customer_clv_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each customer will probably spend in 2025."""
+    return projection.projected_spend(warehouse_from_folder(spark, source_dir)["fct_orders"], DEFAULT_AS_OF)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that it has not bought yet."""
+    t = warehouse_from_folder(spark, source_dir)
+    return recommendations.product_recommendations(t["stg_orders"], t["stg_products"])
