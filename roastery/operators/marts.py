@@ -7,8 +7,8 @@ Plan notes (checked with ``explain``):
   execution broadcasts a side whose measured size is under the broadcast threshold
   and otherwise keeps a sort-merge join whose skewed partitions (the house-blend
   product, the wholesale customer) it splits across tasks.  Given hot keys (the
-  stored refresh counts them in one pass over the key column), the fact lookups split
-  them off explicitly: their lines join only the few dimension rows of those keys.
+  stored refresh counts them in one pass over the key column), the fact lookups spread
+  their lines over many tasks and repeat the few dimension rows of those keys.
 * Aggregates with one distinct count plan as partial aggregation on
   (group keys, order_id) first, so a hot key is combined map-side before any
   shuffle and the first exchange is spread over order ids.
@@ -41,8 +41,7 @@ def int_orders_enriched(
 
     A product listed twice gives two rows; an unknown or NULL product keeps the line
     with NULL attributes.  ``total_sales`` is exact decimal arithmetic.  Lines of
-    ``hot_products`` join those products' listings on their own (see
-    ``roastery.operators.joins``).
+    ``hot_products`` are spread over many tasks (see ``roastery.operators.joins``).
     """
     products = stg_products.select("product_id", "unit_price", "coffee_type", "roast_type", "size", "profit")
     joined = split_skewed_join(stg_orders, products, "product_id", "left", hot_products)
@@ -126,7 +125,7 @@ def fct_orders(
 ) -> DataFrame:
     """Enriched lines with the customer surrogate key; unknown customers keep a NULL key.
 
-    Lines of ``hot_customers`` join those customers' keys on their own.
+    Lines of ``hot_customers`` are spread over many tasks.
     """
     keys = dim_customers.select("customer_id", "customer_sk")
     joined = split_skewed_join(int_orders_enriched, keys, "customer_id", "left", hot_customers)

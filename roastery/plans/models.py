@@ -31,7 +31,7 @@ class RunContext:
     """Parameters resolved once per refresh.
 
     With ``split_hot_keys`` the fact lookups find their hot keys first (one aggregation
-    over the key column) and join those keys' rows on their own.  Lazily built models
+    over the key column) and spread those keys' rows over many tasks.  Lazily built models
     leave skew to adaptive execution, which splits skewed partitions at run time.
     """
 

@@ -54,14 +54,20 @@ def test_same_rows_without_any_broadcast(spark, tables):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def test_hot_rows_use_a_broadcast_join(tables):
+def test_hot_rows_are_spread_and_the_fact_is_scanned_once(spark, tables, tmp_path):
     import contextlib
     import io
 
     fact, dim = tables
-    split = split_skewed_join(fact, dim, "k", "left", hot_keys=["HOT"])
-    split.collect()
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        split.explain()
-    assert "BroadcastHashJoin" in buf.getvalue()
+    fact.write.parquet(str(tmp_path / "fact"))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        joined = split_skewed_join(spark.read.parquet(str(tmp_path / "fact")), dim, "k", "left", hot_keys=["HOT"], pieces=16)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            joined.explain()
+        assert buf.getvalue().count("FileScan parquet") == 1 and "k#" in buf.getvalue() and "_piece#" in buf.getvalue()
+    finally:
+        spark.conf.set(name, before)
