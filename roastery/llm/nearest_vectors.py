@@ -5,7 +5,8 @@ are the centroids of the posting lists.  Every vector joins its nearest list, an
 a boundary also the next ones.  A query searches the centroids through an in-memory graph
 of neighbouring centroids and reads the lists whose distance is within a ratio of the
 nearest one's.  The ratio is the smallest that reaches the target recall on the sample.
-Long lists are read in blocks, so no task holds a whole one.
+The number of lists grows with the table.  Long lists and their queries are cut into
+blocks, so no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 
 from roastery.llm.storage import schema_with
 from roastery.llm.vector_duplicates import distances
-from roastery.llm.vectors import directions, matrix, sample, usable
+from roastery.llm.vectors import common_length, directions, matrix, sample, usable
 
 SAMPLE = 20_000
-LIST_SAMPLE = 400
+LIST_ROWS = 1_000
+LEAST_SAMPLED = 8  # sampled vectors of a list; with more rows than the sample can tell apart, lists grow
 COPIES = 4
 BOUNDARY = 1.15
 BLOCK_ROWS = 4_000
+BLOCK_QUERIES = 4_000
 
 
 def balanced_centroids(points: np.ndarray, size: int) -> np.ndarray:
@@ -79,10 +82,13 @@ class CentroidGraph:
 
 def posting_lists(points: np.ndarray, centroids: np.ndarray) -> list[list[int]]:
     """Each point's lists: the nearest, and up to ``COPIES`` in all within ``BOUNDARY`` of its distance."""
-    away = np.sqrt(np.maximum(distances(points, centroids), 0))
-    near = away.argsort(axis=1, kind="stable")[:, :COPIES]
-    apart = np.take_along_axis(away, near, axis=1)
-    return [row[: max(1, n)].tolist() for row, n in zip(near, (apart <= BOUNDARY * apart[:, :1]).sum(axis=1), strict=True)]
+    lists: list[list[int]] = []
+    for at in range(0, len(points), 1_000):
+        away = np.sqrt(np.maximum(distances(points[at : at + 1_000], centroids), 0))
+        near = away.argsort(axis=1, kind="stable")[:, :COPIES]
+        apart = np.take_along_axis(away, near, axis=1)
+        lists += [row[: max(1, n)].tolist() for row, n in zip(near, (apart <= BOUNDARY * apart[:, :1]).sum(axis=1), strict=True)]
+    return lists
 
 
 def search_ratio(graph: CentroidGraph, points: np.ndarray, neighbours: int, recall: float, queries: int = 300) -> float:
@@ -122,15 +128,19 @@ def _block_nearest(table: pa.Table, neighbours: int) -> pa.Table:
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall: float = 0.97) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the nearest found rows of ``vectors`` for each query.
 
-    Both tables have vec_id and embedding, of one length.  A query's own vec_id is no
-    candidate.  Nearness is the largest cosine, ties go to the smaller vec_id.  Rows without
-    vec_id and vectors that are null, empty, zero or hold null or non-finite components take
-    no part; repeated ids count once.
+    Both tables have vec_id and embedding.  A query's own vec_id is no candidate.  Nearness is
+    the largest cosine, ties go to the smaller vec_id.  Rows without vec_id and vectors that
+    are null, empty, zero, of another length than most or hold null or non-finite components
+    take no part; repeated ids count once.
     """
-    clean = lambda df: df.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(usable() & F.col("vec_id").isNotNull())
+    length = common_length(vectors)
+    clean = lambda df: df.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(
+        usable() & F.col("vec_id").isNotNull() & (F.size("embedding") == length)
+    )
     vectors, queries = clean(vectors), clean(queries)
     points = sample(vectors, SAMPLE)
-    graph = CentroidGraph(balanced_centroids(points, LIST_SAMPLE)) if len(points) else None
+    size = max(LEAST_SAMPLED, len(points) * LIST_ROWS // max(1, vectors.count()))
+    graph = CentroidGraph(balanced_centroids(points, size)) if len(points) else None
     ratio = search_ratio(graph, points, neighbours, recall) if graph else 1.0
 
     def listed(choose):
@@ -144,11 +154,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
 
     schema = schema_with(vectors, "lists array<long>")
     rows = vectors.mapInArrow(listed(lambda p: posting_lists(p, graph.centroids)), schema).select("vec_id", "embedding", F.explode("lists").alias("list"))
-    blocks = rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     asked = queries.mapInArrow(listed(lambda p: [graph.search(x, ratio) for x in p]), schema).select("vec_id", "embedding", F.explode("lists").alias("list"))
-    held = rows.join(blocks, "list").select("list", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), F.lit(False).alias("asks"), "vec_id", "embedding")
-    asked = asked.join(blocks, "list").select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "vec_id", "embedding")
-    found = held.unionByName(asked).groupBy("list", "block").applyInArrow(lambda t: _block_nearest(t, neighbours), "query_id long, vec_id long, score double")
+    number = lambda df, most, name: df.groupBy("list").agg(F.ceil(F.count("*") / most).alias(name))
+    blocks = number(rows, BLOCK_ROWS, "row_blocks").join(number(asked, BLOCK_QUERIES, "query_blocks"), "list")
+    own, every = lambda n: F.pmod(F.xxhash64("vec_id"), n), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    held = rows.join(blocks, "list").select("list", own("row_blocks").alias("r"), every("query_blocks").alias("q"), F.lit(False).alias("asks"), "vec_id", "embedding")
+    asked = asked.join(blocks, "list").select("list", every("row_blocks").alias("r"), own("query_blocks").alias("q"), F.lit(True).alias("asks"), "vec_id", "embedding")
+    found = held.unionByName(asked).groupBy("list", "r", "q").applyInArrow(lambda t: _block_nearest(t, neighbours), "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastery.llm.storage import schema_with, stored
-from roastery.llm.vectors import directions, matrix, sample, usable
+from roastery.llm.vectors import common_length, directions, matrix, sample, usable
 from roastery.operators.components import component_labels
 
 SAMPLE = 20_000
 CELL_ROWS = 2_000
-BLOCK_ROWS = 4_000
+BLOCK_ROWS = 16_000
+# Taking a vector to one more cell costs about as much as comparing it with this many others.
+VISIT_COST = 2_000
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 10, seed: int = 1) -> np.ndarray:
@@ -59,34 +62,51 @@ class Grid:
         first, second = self._sides(points)
         return first.argmin(axis=1) * self.size + second.argmin(axis=1)
 
-    def visits(self, points: np.ndarray, number: int) -> np.ndarray:
+    def _traverse(self, first: np.ndarray, second: np.ndarray) -> Iterator[int]:
+        """All cells by the summed distances of their halves, nearest first."""
+        i, j = first.argsort(), second.argsort()
+        a, b = first[i].tolist(), second[j].tolist()
+        ahead = [(a[0] + b[0], 0, 0)]
+        while ahead:
+            _, x, y = heapq.heappop(ahead)
+            yield int(i[x]) * self.size + int(j[y])
+            if y + 1 < len(b):
+                heapq.heappush(ahead, (a[x] + b[y + 1], x, y + 1))
+            if y == 0 and x + 1 < len(a):
+                heapq.heappush(ahead, (a[x + 1] + b[0], x + 1, 0))
+
+    def visits(self, points: np.ndarray, number: int) -> list[list[int]]:
         """The ``number`` cells nearest to each point, nearest first."""
-        first, second = self._sides(points)
-        orders = first.argsort(axis=1), second.argsort(axis=1)
-        out = np.empty((len(points), number), dtype=np.int64)
-        for row, (a, b, i, j) in enumerate(zip(first, second, *orders, strict=True)):
-            a, b = a[i].tolist(), b[j].tolist()
-            ahead, found = [(a[0] + b[0], 0, 0)], 0
-            while found < number:
-                _, x, y = heapq.heappop(ahead)
-                out[row, found] = i[x] * self.size + j[y]
-                found += 1
-                if y + 1 < len(b):
-                    heapq.heappush(ahead, (a[x] + b[y + 1], x, y + 1))
-                if y == 0 and x + 1 < len(a):
-                    heapq.heappush(ahead, (a[x + 1] + b[0], x + 1, 0))
-        return out
+        return [list(islice(self._traverse(a, b), number)) for a, b in zip(*self._sides(points), strict=True)]
 
     def visits_for(self, points: np.ndarray, similarity: float, recall: float, seed: int = 2) -> int:
         """How many cells to visit so that partners at exactly this similarity are found in the given share of cases."""
         points = points[:1000]
         noise = np.random.default_rng(seed).normal(size=points.shape)
         noise = directions(noise - (noise * points).sum(axis=1, keepdims=True) * points)
-        partners = self.cells(similarity * points + (1 - similarity**2) ** 0.5 * noise)
-        ranks = (self.visits(points, self.size**2) == partners[:, None]).argmax(axis=1) + 1
+        partners = self.cells(similarity * points + (1 - similarity**2) ** 0.5 * noise).tolist()
+        # Each traversal ends at the partner's cell.
+        ranks = [next(n for n, cell in enumerate(self._traverse(a, b), 1) if cell == p) for a, b, p in zip(*self._sides(points), partners, strict=True)]
         return int(np.quantile(ranks, recall, method="higher"))
 
 
+def cheapest_grid(points: np.ndarray, count: int, similarity: float, recall: float) -> tuple[Grid, int]:
+    """The grid, and the cells to visit in it, that need the least work for ``count`` vectors.
+
+    Smaller cells hold fewer vectors, but more of them must be visited.
+    """
+    best, least, size = None, np.inf, 1
+    while True:
+        grid = Grid(points, size)
+        number = grid.visits_for(points, similarity, recall)
+        cost = number * (VISIT_COST + count / grid.size**2)
+        if cost < least:
+            best, least = (grid, number), cost
+        if size**2 * CELL_ROWS >= count or cost > 4 * least:
+            return best
+        size *= 2
+
+
 def _forest(left: np.ndarray, right: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each vertex the smallest id that the links (left, right) join it to."""
     labels = ids.copy()
@@ -132,9 +152,11 @@ def vector_duplicates(vectors: DataFrame, similarity: float = 0.9, recall: float
     Links join rows whose cosine reaches ``similarity``; a component is named by its
     smallest vec_id, whose row is kept.  Vectors that are null, empty, zero or hold null or
     non-finite components link with nothing, and so do rows without vec_id, which are not
-    kept.  Repeated rows are linked like other equal vectors.
+    kept.  Repeated rows are linked like other equal vectors.  Vectors must have one length;
+    others than the most frequent length link with nothing.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(usable() & F.col("vec_id").isNotNull(), F.col("embedding")).alias("embedding"))
+    fits = usable() & F.col("vec_id").isNotNull() & (F.size("embedding") == common_length(vectors))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(fits, F.col("embedding")).alias("embedding"))
     classes = stored(
         rows.where("embedding is not null").groupBy("embedding")
         .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
@@ -145,14 +167,13 @@ def vector_duplicates(vectors: DataFrame, similarity: float = 0.9, recall: float
     if not count:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
     points = sample(classes, SAMPLE)
-    grid = Grid(points, max(1, round((count / CELL_ROWS) ** 0.5)))
-    number = grid.visits_for(points, similarity, recall)
+    grid, number = cheapest_grid(points, count, similarity, recall)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 own = directions(matrix(batch.column("embedding")))
-                visits = pa.array(grid.visits(own, number).tolist(), pa.list_(pa.int64()))
+                visits = pa.array(grid.visits(own, number), pa.list_(pa.int64()))
                 yield batch.append_column("own", pa.array(grid.cells(own))).append_column("visits", visits)
 
     placed = stored(classes.mapInArrow(place, schema_with(classes, "own long, visits array<long>")), "vector-cells")

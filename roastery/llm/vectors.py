@@ -16,6 +16,13 @@ def usable(column: str = "embedding") -> Column:
     )
 
 
+def common_length(vectors: DataFrame, column: str = "embedding") -> int:
+    """The most frequent length of the usable vectors (the larger of equally frequent ones), 0 without any."""
+    sizes = vectors.where(usable(column)).groupBy(F.size(column).alias("size")).count()
+    most = sizes.orderBy(F.desc("count"), F.desc("size")).first()
+    return most["size"] if most else 0
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Rows of an Arrow list column as a double-precision matrix."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from roastery.llm import nearest_vectors as search
+from roastery.llm import vector_duplicates as duplicates
 from roastery.llm.nearest_vectors import nearest_vectors
 from roastery.llm.url_rules import judge_urls, rule_table
 from roastery.llm.vector_duplicates import vector_duplicates
+from roastery.llm.vectors import directions
 
 # Vectors that can take no part.
-ODD = [(900, None), (901, [0.0] * 16), (902, [float("nan")] + [1.0] * 15), (903, [None] + [1.0] * 15), (904, [])]
+ODD = [(900, None), (901, [0.0] * 16), (902, [float("nan")] + [1.0] * 15), (903, [None] + [1.0] * 15), (904, []), (905, [1.0] * 15)]
 
 
 def _vectors(spark):
@@ -22,7 +26,12 @@ def _vectors(spark):
     return spark.createDataFrame(rows + ODD, "vec_id long, embedding array<float>"), unit @ unit.T
 
 
-def test_nearest_vectors_have_high_recall(spark):
+@pytest.mark.parametrize("lists", ["one list", "many lists"])
+def test_nearest_vectors_have_high_recall(spark, monkeypatch, lists):
+    if lists == "many lists":
+        monkeypatch.setattr(search, "LIST_ROWS", 25)
+        monkeypatch.setattr(search, "BLOCK_ROWS", 30)
+        monkeypatch.setattr(search, "BLOCK_QUERIES", 10)
     vectors, cosines = _vectors(spark)
     found = nearest_vectors(vectors, vectors.where("vec_id % 10 = 0")).collect()
     np.fill_diagonal(cosines, -2)
@@ -31,7 +40,22 @@ def test_nearest_vectors_have_high_recall(spark):
     assert all(abs(r.score - cosines[r.query_id, r.vec_id]) < 1e-12 for r in found)
 
 
-def test_vector_links_equal_brute_force(spark):
+def test_lists_grow_with_the_table_and_hold_few_of_its_rows():
+    points = directions(np.random.default_rng(7).normal(size=(2_000, 8)))
+    centroids = search.balanced_centroids(points, 50)
+    assert len(centroids) == 64
+    graph = search.CentroidGraph(centroids)
+    lists = [set(x) for x in search.posting_lists(points, centroids)]
+    read = [set(graph.search(p, search.search_ratio(graph, points, 5, 0.97))) for p in points[:100]]
+    assert np.mean([sum(bool(x & r) for x in lists) for r in read]) < 0.6 * len(points)
+
+
+@pytest.mark.parametrize("cells", ["one cell", "many cells"])
+def test_vector_links_equal_brute_force(spark, monkeypatch, cells):
+    if cells == "many cells":
+        monkeypatch.setattr(duplicates, "cheapest_grid", lambda points, _, similarity, recall: (
+            grid := duplicates.Grid(points, 6), grid.visits_for(points, similarity, recall)))
+        monkeypatch.setattr(duplicates, "BLOCK_ROWS", 20)
     vectors, cosines = _vectors(spark)
     near = cosines >= 0.9
     rows = {r.vec_id: r for r in vector_duplicates(vectors).collect()}
