@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from roastery.llm.storage import schema_with, stored
 from roastery.llm.word_arrays import mix, run_hashes, signed, split_words, text_slices
+from roastery.operators.joins import split_skewed_join
 
 ANCHOR = 10
+HOT_SHARE = 0.005
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -107,6 +109,12 @@ def _window_rows(window: int):
     return rows
 
 
+def _joined(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Inner join on ``key``, of which ``found`` has one row each with the number ``n`` of its rows; keys with many are spread over all tasks."""
+    often = found.where(F.col("n") >= HOT_SHARE * rows.count()).select(key).collect()  # 1 / HOT_SHARE keys at most
+    return split_skewed_join(rows, found.drop("n"), key, "inner", [r[key] for r in often])
+
+
 def repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     """(doc_id, key, spans) of documents with words to remove.
 
@@ -118,15 +126,16 @@ def repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     parsed = stored(
         texts.mapInArrow(_phrase_rows(window), "doc_id long, key long, anchor long, phrase long, first int, last int"), "phrases"
     )
-    shared = (
-        parsed.groupBy("anchor")
-        .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.min("phrase") != F.max("phrase")).alias("varied"))
-        .where("least < most")
-        .select("anchor", "varied")
+    anchors = stored(
+        parsed.groupBy("anchor").agg(
+            F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.min("phrase") != F.max("phrase")).alias("varied"), F.count("*").alias("n")
+        ).where("least < most"),
+        "anchors",
     )
-    common = stored(parsed.join(shared, "anchor"), "shared-phrases")
-    owners = common.groupBy("anchor", "phrase").agg(F.min("doc_id").alias("owner"))
-    judged = common.join(owners, ["anchor", "phrase"])
+    common = stored(_joined(parsed, anchors.select("anchor", "varied", "n"), "anchor"), "shared-phrases")
+    common = common.withColumn("pair", F.xxhash64("anchor", "phrase"))
+    owners = stored(common.groupBy("pair").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")), "phrase-owners")
+    judged = _joined(common, owners, "pair")
     copied = judged.where("owner < doc_id").select("doc_id", "key", F.struct(F.col("first").alias("start"), (F.col("last") + window).alias("stop")).alias("span"))
     edges = judged.where("owner = doc_id and varied").groupBy("doc_id", "key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     windows = stored(
