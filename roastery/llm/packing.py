@@ -103,7 +103,10 @@ def pack_documents(
     ``with_ids`` adds the ids.  Null and empty texts take one token, their end id.
     Repeated documents are packed each; an empty table gives no rows.
     """
-    pieces = stored(token_pieces(documents, capacity, tokenizer_file, end_id, with_ids), "token-pieces")
+    whole = token_pieces(documents, capacity, tokenizer_file, end_id, with_ids)
+    # The rounds move only the pieces' sizes; their ids join them at the end.
+    whole = stored(whole.withColumn("piece_id", F.monotonically_increasing_id()) if with_ids else whole, "token-pieces")
+    pieces = whole.drop("ids")
     columns = [*pieces.columns, "sequence_id", "offset"]
     full = pieces.where(F.col("length") == capacity).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
@@ -127,4 +130,4 @@ def pack_documents(
     result = done[0].select(columns)
     for part in done[1:]:
         result = result.unionByName(part)
-    return result
+    return result.join(whole.select("piece_id", "ids"), "piece_id").drop("piece_id") if with_ids else result
