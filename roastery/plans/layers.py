@@ -1,11 +1,12 @@
 """Layered Parquet tables under one warehouse root.
 
 The root is a shared folder (HDFS, object store or a cluster file system) passed by the
-caller.  Every write of a table goes to a new folder below ``<root>/<layer>/<name>``.  Which
-folders make up a table, and its schema, stands in the list of tables, a small numbered
-file below ``<root>/_tables``.  Readers see the newest list, so they switch to finished
-folders in one step, for one table or for several at once, and a write that stops half way
-leaves the old tables readable.  One job at a time may publish to a warehouse.
+caller.  Every write of a table goes to a new ``load=`` folder below
+``<root>/<layer>/<name>``, so other tools can read a table that was only appended to as it
+lies.  Which folders make up a table, and its schema, stands in the list of tables, a small
+numbered file below ``<root>/_tables``.  Readers see the newest list, so they switch to
+finished folders in one step, for one table or for several at once, and a write that stops
+half way leaves the old tables readable.  One job at a time may publish to a warehouse.
 
 Tables can be cut into parts by a key.  Then a change rewrites only the parts that it
 touches, and the others keep their files.
@@ -127,7 +128,7 @@ class Warehouse:
 
     def write(self, layer: str, name: str, df: DataFrame, key: str | None = None, parts: int = 1) -> dict:
         """Write a table's rows to a new folder; readers see them once the returned entry is published."""
-        folder = f"{layer}/{name}/{uuid.uuid4().hex[:12]}"
+        folder = f"{layer}/{name}/load={uuid.uuid4().hex[:12]}"
         table = {"schema": df.schema.jsonValue(), "key": key, "parts": parts}
         if parts == 1:
             df.write.parquet(f"{self.root}/{folder}")
