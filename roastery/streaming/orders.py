@@ -266,15 +266,21 @@ def _event_time(order_date: F.Column) -> F.Column:
     return F.timestamp_micros(micros)
 
 
+def _plausible() -> F.Column:
+    """False for lines without a date and for those dated over a day after they were recorded."""
+    latest = F.col("recorded_at") + F.expr("INTERVAL 1 DAY")
+    return F.coalesce(_event_time(F.col("order_date")) <= latest, F.lit(False))
+
+
 def watermarked_daily_counts(stream: DataFrame, delay: str = "7 days") -> DataFrame:
     """Lines per order day, emitted once the watermark passes the day; later lines are dropped.
 
     Lines dated after the moment they were recorded cannot be real orders (mistyped
     future years); they are left out before the watermark so that one of them cannot
     push event time years ahead and finalise every open day at once.
+    ``start_undated_intake`` keeps them in a table of their own.
     """
-    events = stream.where(F.col("order_date").isNotNull()).withColumn("event_time", _event_time(F.col("order_date")))
-    plausible = events.where(F.col("event_time") <= F.col("recorded_at") + F.expr("INTERVAL 1 DAY"))
+    plausible = stream.where(_plausible()).withColumn("event_time", _event_time(F.col("order_date")))
     counted = plausible.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 day")).agg(
         F.count(F.lit(1)).alias("lines")
     )
@@ -291,3 +297,15 @@ def start_watermarked_intake(stream: DataFrame, out_dir: str, checkpoint: str, d
         .trigger(availableNow=True)
         .start(out_dir)
     )
+
+
+def start_undated_intake(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Keep the lines that no day counts, because their date is missing or lies ahead, for correction at the source."""
+    return (
+        stream.where(~_plausible())
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(out_dir)
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from roastery.session import new_work_dir
-from roastery.streaming.orders import ORDER_LINE_SCHEMA, read_order_stream, start_watermarked_intake
+from roastery.streaming.orders import ORDER_LINE_SCHEMA, read_order_stream, start_undated_intake, start_watermarked_intake
 
 UTC = dt.timezone.utc
 
@@ -34,3 +34,12 @@ def test_late_lines_after_the_watermark_are_dropped(spark):
     got = {r.order_day: r.lines for r in spark.read.parquet(f"{work}/out").collect()}
     assert {d: n for d, n in got.items() if d.day <= 10} == {dt.date(2024, 1, d): d for d in range(1, 11)}
     assert dt.date(2024, 1, 15) not in got and dt.date(2024, 1, 20) not in got
+
+
+def test_lines_dated_ahead_are_kept_apart(spark):
+    work = new_work_dir(spark, "undated-test")
+    rows = [_line(5, 5, 0), _line(28, 5, 1), (*_line(6, 6, 2)[:1], None, *_line(6, 6, 2)[2:])]
+    spark.createDataFrame(rows, ORDER_LINE_SCHEMA).write.parquet(f"{work}/landing/arrival=0")
+    stream = read_order_stream(spark, f"{work}/landing")
+    start_undated_intake(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    assert {r.order_id for r in spark.read.parquet(f"{work}/out").collect()} == {"SO-28-1", "SO-6-2"}
