@@ -118,10 +118,12 @@ def country_roast_sales(int_orders_enriched: DataFrame, stg_customers: DataFrame
 def loyalty_tier_sales(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Monthly revenue, orders and average order value per customer tier ('Unknown' without a key)."""
     tiers = dim_customers.select("customer_sk", "customer_tier").distinct()
-    lines = fct_orders.join(tiers, "customer_sk", "left").withColumn(
+    # Summed per customer and order first, so that single lines never meet the tiers.
+    orders = fct_orders.groupBy("customer_sk", month_start("order_date").alias("sales_month"), "order_id").agg(F.sum("total_sales").alias("total_sales"))
+    tiered = orders.join(tiers, "customer_sk", "left").withColumn(
         "customer_tier", F.when(F.col("customer_sk").isNull(), F.lit("Unknown")).otherwise(F.col("customer_tier"))
     )
-    out = lines.groupBy(month_start("order_date").alias("sales_month"), "customer_tier").agg(
+    out = tiered.groupBy("sales_month", "customer_tier").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("total_sales").cast(MONEY_SUM).alias("revenue"),
     )

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from roastery.functions.codes import ACCEPTED_COFFEE_TYPES, ACCEPTED_ROAST_TYPES, LOYAL_TIER, STANDARD_TIER
 from roastery.functions.dates import date_lit
 from roastery.operators.sequences import next_in_group
+from roastery.operators.signed import COPIES, gained
 
 # Columns the warehouse declares not null, per table.
 NOT_NULL_COLUMNS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -117,14 +118,16 @@ def accepted_values_violations(dim_products: DataFrame, accepted=ACCEPTED_VALUES
     return _union(parts)
 
 
+def _orphans(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The key of each line whose key is not among ``keys``; lines are counted per key before they meet the keys."""
+    counted = lines.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    return gained(counted.join(keys, keys.columns, "left_anti"))
+
+
 def relationship_violations(fct_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact rows whose non-NULL product id has no row in the product dimension; repeats kept."""
     parents = dim_products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    return (
-        fct_orders.where(F.col("product_id").isNotNull())
-        .select("product_id")
-        .join(parents, on="product_id", how="left_anti")
-    )
+    return _orphans(fct_orders.where(F.col("product_id").isNotNull()), parents)
 
 
 # --- hand-written checks -------------------------------------------------------------
@@ -222,7 +225,7 @@ def cohort_period(fct_customer_cohorts: DataFrame) -> DataFrame:
 def order_customer_integrity(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Fact rows whose customer key is NULL or unknown to the dimension (NULL keys reported)."""
     keys = dim_customers.select("customer_sk").where(F.col("customer_sk").isNotNull()).distinct()
-    return fct_orders.select("customer_sk").join(keys, on="customer_sk", how="left_anti")
+    return _orphans(fct_orders, keys)
 
 
 def sales_consistent(int_orders_enriched: DataFrame) -> DataFrame:
@@ -274,13 +277,6 @@ SET_CHECKS: tuple[Check, ...] = (
     Check("dq_duplicate_email", "stg_customers", lambda t, d: duplicate_email(t["stg_customers"])),
 )
 
-# Report order of the hand-written checks.
-HAND_WRITTEN_ORDER = (
-    "dq_lifetime_date_order", "dq_daily_non_negative", "dq_daily_profit_outliers", "dq_monthly_non_negative",
-    "dq_tier_logic", "dq_date_gaps", "dq_product_non_negative", "dq_cohort_period", "dq_order_customer_integrity",
-    "dq_sales_consistent", "dq_future_orders", "dq_unit_price", "dq_profit_margin", "dq_duplicate_email",
-)
-
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
