@@ -54,21 +54,18 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.price_history(SourceFolder(spark, source_dir).price_changes)
 
 
-def _revenue_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+def _sales_and_prices(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     models = warehouse_from_folder(spark, source_dir)
-    prices = history.price_history(SourceFolder(spark, source_dir).price_changes)
-    return history.revenue_as_of_price(models["stg_orders"], prices, models["stg_products"])
+    return models["stg_orders"], history.price_history(SourceFolder(spark, source_dir).price_changes), models["stg_products"]
 
 
 def order_revenue_as_of_price(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _revenue_as_of(spark, source_dir)
+    return history.revenue_as_of_price(*_sales_and_prices(spark, source_dir))
 
 
 def product_margin_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue, profit and margin per product at order-time prices and profits."""
-    models = warehouse_from_folder(spark, source_dir)
-    prices = history.price_history(SourceFolder(spark, source_dir).price_changes)
-    return history.product_margin_by_month(models["stg_orders"], prices, models["stg_products"])
+    return history.product_margin_by_month(*_sales_and_prices(spark, source_dir))
 
 
 def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +76,7 @@ def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.revenue_restatement(_revenue_as_of(spark, source_dir))
+    return history.revenue_restatement(*_sales_and_prices(spark, source_dir))
 
 
 def customer_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
