@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 _PIECE = "_piece"
 
 
+def deal_by_order(lines: DataFrame) -> DataFrame:
+    """Order lines dealt out by customer and order before they are summed per customer.
+
+    Lines that were joined by customer lie together by customer, and Spark would sum them
+    where they lie, the largest customer's all in one task.
+    """
+    return lines.repartition("customer_id", "order_id")
+
+
 def find_hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01) -> list[str]:
     """Keys holding at least ``hot_share`` of the fact's non-NULL rows (so at most 1 / hot_share keys).
 

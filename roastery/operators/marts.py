@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from roastery.functions.codes import loyalty_tier
 from roastery.functions.dates import date_lit, month_start, months_apart
 from roastery.functions.keys import surrogate_key
-from roastery.operators.joins import split_skewed_join
+from roastery.operators.joins import deal_by_order, split_skewed_join
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -180,7 +180,7 @@ def agg_customer_product_lifetime(
     output, as in the published mart, so rows may repeat; ``include_product_id=True``
     keeps it as the second column.
     """
-    totals = fct_orders.groupBy("customer_id", "product_id").agg(
+    totals = deal_by_order(fct_orders).groupBy("customer_id", "product_id").agg(
         F.min("order_date").alias("first_purchase_date"),
         F.max("order_date").alias("last_purchase_date"),
         F.count_distinct("order_id").alias("total_orders"),
