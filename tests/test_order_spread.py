@@ -15,8 +15,9 @@ from tests.test_plans import plan_text
     "build",
     [
         lambda m: marts.agg_customer_product_lifetime(m["fct_orders"], m["dim_products"]),
+        lambda m: marts.agg_customer_product_lifetime(m["fct_orders"], m["dim_products"], include_product_id=True),
     ],
-    ids=["lifetime"],
+    ids=["lifetime", "keyed"],
 )
 def test_lines_are_dealt_by_order_after_the_customer_join(spark, medium_dir, build):
     text = plan_text(build(warehouse_from_folder(spark, medium_dir)))
