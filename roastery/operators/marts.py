@@ -209,7 +209,7 @@ def fct_customer_cohorts(fct_orders: DataFrame, ordered: bool = False) -> DataFr
 
     Lines without a customer form their own monthly rows with NULL first date and period.
     """
-    monthly = fct_orders.groupBy("customer_id", month_start("order_date").alias("sales_month")).agg(
+    monthly = deal_by_order(fct_orders).groupBy("customer_id", month_start("order_date").alias("sales_month")).agg(
         F.sum("total_sales").cast(MONEY_SUM).alias("total_monthly_sales"),
         F.count_distinct("order_id").alias("monthly_order_count"),
         F.min("order_date").alias("_first_in_month"),

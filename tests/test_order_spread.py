@@ -16,8 +16,9 @@ from tests.test_plans import plan_text
     [
         lambda m: marts.agg_customer_product_lifetime(m["fct_orders"], m["dim_products"]),
         lambda m: marts.agg_customer_product_lifetime(m["fct_orders"], m["dim_products"], include_product_id=True),
+        lambda m: marts.fct_customer_cohorts(m["fct_orders"]),
     ],
-    ids=["lifetime", "keyed"],
+    ids=["lifetime", "keyed", "cohorts"],
 )
 def test_lines_are_dealt_by_order_after_the_customer_join(spark, medium_dir, build):
     text = plan_text(build(warehouse_from_folder(spark, medium_dir)))
