@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.dates import date_lit, month_start, utc_instant
 from roastery.functions.text import strip_ws
+from roastery.operators.joins import deal_by_order
 from roastery.operators.ranking import with_global_position
 
 MONEY_SUM = "decimal(38,2)"
@@ -59,7 +60,7 @@ def favourite_roasts(int_orders_enriched: DataFrame) -> DataFrame:
 def customer_lifetime_summary(fct_orders: DataFrame, int_orders_enriched: DataFrame) -> DataFrame:
     """One row per customer: first and last order, orders, quantity, spend, active months, favourite roast."""
     totals = (
-        fct_orders.where(F.col("customer_id").isNotNull())
+        deal_by_order(fct_orders.where(F.col("customer_id").isNotNull()))
         .groupBy("customer_id")
         .agg(
             F.min("order_date").alias("first_order_date"),
