@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.dates import date_lit
+from roastery.operators.joins import deal_by_order
 from roastery.session import cut_lineage, new_work_dir
 
 # --- frequent product sets -------------------------------------------------------------
@@ -94,7 +95,7 @@ def churn_features(fct_orders: DataFrame, cutoff: dt.date) -> DataFrame:
     def orders_within(days: int) -> Column:
         return F.count_distinct(F.when(age <= days, F.col("order_id")))
 
-    per = lines.groupBy("customer_id").agg(
+    per = deal_by_order(lines).groupBy("customer_id").agg(
         F.datediff(c, F.max("order_date")).alias("recency_days"),
         F.datediff(c, F.min("order_date")).alias("tenure_days"),
         F.count_distinct("order_id").alias("orders"),
