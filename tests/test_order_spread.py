@@ -17,10 +17,11 @@ from tests.test_plans import plan_text
         lambda m: marts.agg_customer_product_lifetime(m["fct_orders"], m["dim_products"]),
         lambda m: marts.agg_customer_product_lifetime(m["fct_orders"], m["dim_products"], include_product_id=True),
         lambda m: marts.fct_customer_cohorts(m["fct_orders"]),
+        lambda m: analytics.cohort_retention_matrix(marts.fct_customer_cohorts(m["fct_orders"])),
         lambda m: analytics.customer_lifetime_summary(m["fct_orders"], m["int_orders_enriched"]),
         lambda m: learning.churn_features(m["fct_orders"], DEFAULT_AS_OF),
     ],
-    ids=["lifetime", "keyed", "cohorts", "summary", "churn"],
+    ids=["lifetime", "keyed", "cohorts", "retention", "summary", "churn"],
 )
 def test_lines_are_dealt_by_order_after_the_customer_join(spark, medium_dir, build):
     text = plan_text(build(warehouse_from_folder(spark, medium_dir)))
