@@ -7,18 +7,18 @@ edges, not their square; ``components`` then joins them into clusters, however l
 the chains between records are.
 
 Duplicates: names within Levenshtein distance 2 in the same country and postcode.
-Instead of comparing every pair in a postcode, each name is cut into three
-segments; by the pigeonhole principle two names within distance 2 share one
-segment of either of them, unchanged and at most two positions away, so it is
-enough to look for the segments of the longer (or equally long) name in the
-shorter one.  Names are joined on (country, postcode, partner length, segment
-number, segment text), so only pairs sharing a segment are compared, and
-``levenshtein`` confirms them.
+A name meets every other name of its postcode where there are few.  In a crowded
+postcode that would be too many pairs, so each name is cut into three segments there; by the pigeonhole principle two names within distance 2 share one
+segment of either of them unchanged, so it is enough to look for the segments of
+the longer (or equally long) name in the shorter one.  Twelve places do for that
+(see ``SHARED_SEGMENTS``).  Names are joined on (country, postcode, partner length,
+segment number, segment text), so only pairs sharing a segment are compared, and
+``levenshtein`` confirms them before anything is shuffled again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.text import clean_lower, collapse_ws, digits_only, strip_ws
@@ -86,6 +86,25 @@ def master_records(customers: DataFrame, clusters: DataFrame, int_orders_enriche
 
 # --- probable duplicates ---------------------------------------------------------------
 
+PLACE = ["country_n", "postcode_n"]
+
+
+def _shared_segments() -> list[tuple[int, int, int]]:
+    """(how much longer the partner is, segment, how far it moved) for every way that a segment can be shared.
+
+    The first segment up to which there were fewer edits than segments is unchanged, with
+    at most one edit per segment before it and the rest of the two edits behind it.  So
+    segment ``i`` moved by at most ``i`` from the start and by at most ``2 - i`` from the end.
+    """
+    return [
+        (longer, i, moved)
+        for longer in range(3) for i in range(3) for moved in range(-i, i + 1)
+        if abs(moved + longer) <= 2 - i
+    ]
+
+
+SHARED_SEGMENTS = _shared_segments()
+
 
 def _segment(length: F.Column, i: int) -> tuple[F.Column, F.Column]:
     """(0-based start, length) of segment ``i`` of 3 for a string of ``length`` characters."""
@@ -113,11 +132,20 @@ def _normalised_names(customers: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_candidates(customers: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Pairs of distinct ids whose names are within ``max_distance`` edits in one country and postcode."""
-    if max_distance != 2:
-        raise ValueError("the segment filter is built for distance 2 (three segments)")
-    names = _normalised_names(customers)
+def _close_pairs(pairs: DataFrame, once: Column, max_distance: int) -> DataFrame:
+    """Of joined names (probe_id, probe_name) and (customer_id, name), each pair within the distance."""
+    distance = F.levenshtein("probe_name", "name", max_distance)  # -1 beyond it
+    return pairs.where(once & (distance >= 0)).select(
+        F.least("probe_id", "customer_id").alias("id_a"),
+        F.greatest("probe_id", "customer_id").alias("id_b"),
+        F.when(F.col("probe_id") < F.col("customer_id"), F.col("probe_name")).otherwise(F.col("name")).alias("name_a"),
+        F.when(F.col("probe_id") < F.col("customer_id"), F.col("name")).otherwise(F.col("probe_name")).alias("name_b"),
+        distance.alias("distance"),
+    )
+
+
+def _pairs_by_segment(names: DataFrame, max_distance: int) -> DataFrame:
+    """Close pairs among names that share a segment."""
     index = names.select(
         "customer_id", "name", "country_n", "postcode_n", "len",
         F.explode(F.array(*[
@@ -128,8 +156,7 @@ def duplicate_candidates(customers: DataFrame, max_distance: int = 2) -> DataFra
     ).select("customer_id", "name", "country_n", "postcode_n", "len", "s.seg", "s.text")
 
     shifts = F.array(*[
-        F.struct(F.lit(dl).alias("dl"), F.lit(i).alias("seg"), F.lit(dp).alias("dp"))
-        for dl in range(0, 3) for i in range(3) for dp in range(-2, 3)
+        F.struct(F.lit(dl).alias("dl"), F.lit(i).alias("seg"), F.lit(dp).alias("dp")) for dl, i, dp in SHARED_SEGMENTS
     ])
     probes = names.select("customer_id", "name", "country_n", "postcode_n", "len", F.explode(shifts).alias("p"))
     partner_len = F.col("len") + F.col("p.dl")
@@ -147,15 +174,26 @@ def duplicate_candidates(customers: DataFrame, max_distance: int = 2) -> DataFra
         F.col("name").substr(at + 1, length).alias("text"),
     )
 
-    cands = probes.join(index, ["country_n", "postcode_n", "len", "seg", "text"]).where(
+    # Of two equally long names, the one with the smaller id looks for the other.
+    once = F.when(F.length("probe_name") == F.length("name"), F.col("probe_id") < F.col("customer_id")).otherwise(
         F.col("probe_id") != F.col("customer_id")
-    ).select(
-        F.least("probe_id", "customer_id").alias("id_a"),
-        F.greatest("probe_id", "customer_id").alias("id_b"),
-        F.when(F.col("probe_id") < F.col("customer_id"), F.col("probe_name")).otherwise(F.col("name")).alias("name_a"),
-        F.when(F.col("probe_id") < F.col("customer_id"), F.col("name")).otherwise(F.col("probe_name")).alias("name_b"),
-    ).distinct()
-    scored = cands.withColumn("distance", F.levenshtein("name_a", "name_b")).where(F.col("distance") <= max_distance)
+    )
+    return _close_pairs(probes.join(index, [*PLACE, "len", "seg", "text"]), once, max_distance)
+
+
+def duplicate_candidates(customers: DataFrame, max_distance: int = 2, crowd: int = 100) -> DataFrame:
+    """Pairs of distinct ids whose names are within ``max_distance`` edits in one country and postcode.
+
+    Places with more than ``crowd`` names are searched by segments, with the same result.
+    """
+    if max_distance != 2:
+        raise ValueError("the segment filter is built for distance 2 (three segments)")
+    names = _normalised_names(customers)
+    crowded = names.groupBy(*PLACE).agg(F.count(F.lit(1)).alias("_names")).where(F.col("_names") > crowd).select(*PLACE)
+    calm = names.join(crowded, PLACE, "left_anti")
+    others = calm.select(F.col("customer_id").alias("probe_id"), F.col("name").alias("probe_name"), *PLACE)
+    neighbours = _close_pairs(others.join(calm, PLACE), F.col("probe_id") < F.col("customer_id"), max_distance)
+    scored = neighbours.unionByName(_pairs_by_segment(names.join(crowded, PLACE, "left_semi"), max_distance))
     best = scored.groupBy("id_a", "id_b").agg(
         F.min(F.struct("distance", "name_a", "name_b")).alias("b")
     )

@@ -170,3 +170,25 @@ def test_duplicates_on_random_edits(spark):
     df = spark.createDataFrame(rows, "customer_id string, customer_name string, country string, postcode string")
     got = {(r.id_a, r.id_b): (r.name_a, r.name_b, r.distance) for r in identity.duplicate_candidates(df).collect()}
     assert got == _brute_duplicates(rows)
+
+
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_crowded_postcodes_are_searched_by_segments_with_the_same_result(spark, crowd):
+    # made-up names for the test: every edit of a few short names, in a crowded and a calm postcode
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(120):
+        name = list(rng.choice(["ab", "anna", "anna lee", "banana"]))
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randint(0, len(name))
+            name[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "b", "n"])
+        rows.append((f"C{i:03d}", "".join(name), "Spain", "1" if i % 40 else "2"))
+    df = spark.createDataFrame(rows, "customer_id string, customer_name string, country string, postcode string")
+    got = {(r.id_a, r.id_b): (r.name_a, r.name_b, r.distance) for r in identity.duplicate_candidates(df, crowd=crowd).collect()}
+    assert got == _brute_duplicates(rows)
+
+
+def test_a_name_is_looked_for_in_twelve_places():
+    assert len(identity.SHARED_SEGMENTS) == 12
