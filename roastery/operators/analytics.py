@@ -350,8 +350,13 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def order_line_dedup(order_lines: DataFrame) -> DataFrame:
-    """One row per distinct full order line (NULL equal to NULL) with the number of copies."""
-    return order_lines.groupBy(*order_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct full order line (NULL equal to NULL) with the number of copies.
+
+    Few lines have copies, so counting them file by file first would hold whole files in
+    memory and save nothing; lines are dealt out before they are counted.
+    """
+    dealt = order_lines.repartition(*order_lines.columns)
+    return dealt.groupBy(*order_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 QUARANTINE_REASONS = (

@@ -26,3 +26,11 @@ from tests.test_plans import plan_text
 def test_lines_are_dealt_by_order_after_the_customer_join(spark, medium_dir, build):
     text = plan_text(build(warehouse_from_folder(spark, medium_dir)))
     assert re.search(r"hashpartitioning\(customer_id#\d+, order_id#\d+, \d+\), REPARTITION_BY_COL", text)
+
+
+def test_copies_are_counted_after_lines_are_dealt_out(spark):
+    df = spark.createDataFrame([("1", 2), ("1", 2), (None, 2)], "order_id string, quantity long")
+    out = analytics.order_line_dedup(df)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert {tuple(r) for r in out.collect()} == {("1", 2, 2), (None, 2, 1)}
