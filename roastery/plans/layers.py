@@ -31,6 +31,9 @@ LAYERS = ("raw", "staging", "intermediate", "marts")
 PART = "_part"
 TABLE_LIST = "_tables"
 
+# Packs the long row and order ids, which differ little from row to row, better than Spark's default.
+COMPRESSION = "zstd"
+
 
 class SchemaConflict(ValueError):
     """An appended load changes the type of an existing column."""
@@ -131,11 +134,11 @@ class Warehouse:
         folder = f"{layer}/{name}/load={uuid.uuid4().hex[:12]}"
         table = {"schema": df.schema.jsonValue(), "key": key, "parts": parts}
         if parts == 1:
-            df.write.parquet(f"{self.root}/{folder}")
+            df.write.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
             return table | {"folders": [[0, folder]]}
         parted = df.withColumn(PART, part_of(key, parts))
         # Rows of a part come together, in several tasks if there are many.
-        parted.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        parted.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         found = [n for n in self.files.names(f"{self.root}/{folder}") if n.startswith(f"{PART}=")]
         return table | {"folders": [[int(n.split("=")[1]), f"{folder}/{n}"] for n in found]}
 

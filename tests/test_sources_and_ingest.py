@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
-from roastery.operators.raw import LOAD_ID, RAW_TABLES, ROW_ID, apply_type_hints
+from roastery.operators.raw import LOAD_ID, RAW_TABLES, ROW_ID, apply_type_hints, stamp_lineage
 from roastery.plans.ingest import DEFAULT_TABLES, IngestConfig, extract, ingest_configured, ingest_tables, load_config
 from roastery.plans.layers import RAW, SchemaConflict, Warehouse
 from roastery.session import new_work_dir
@@ -217,3 +217,17 @@ def test_profile_lists_columns_of_empty_tables(spark):
     empty = spark.createDataFrame([], "id bigint, name string")
     rows = {tuple(r) for r in column_profile({"people": empty}).collect()}
     assert rows == {("people", "id", 0, 0, 0, None, None, None), ("people", "name", 0, 0, 0, None, None, 0)}
+
+
+def test_stored_tables_take_less_room_than_plain_parquet(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "compact"))
+    rows = stamp_lineage(spark.range(0, 100_000, 1, 2), "5f0c" * 8, "orders")
+    rows.write.parquet(f"{wh.root}/plain")
+
+    def size(folder: str) -> int:
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{wh.root}/{folder}".removeprefix("file:")) for f in files if f.endswith(".parquet"))
+
+    for name, parts in (("whole", 1), ("parted", 2)):
+        wh.replace(RAW, name, rows, "id", parts)
+        assert wh.row_count(RAW, name) == 100_000
+        assert size(f"{RAW}/{name}") < 0.7 * size("plain")
