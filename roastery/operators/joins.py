@@ -26,8 +26,12 @@ def deal_by_order(lines: DataFrame) -> DataFrame:
 
     Lines that were joined by customer lie together by customer, and Spark would sum them
     where they lie, the largest customer's all in one task.
+
+    They keep the session's number of shuffle partitions.  Adaptive execution would merge
+    partitions by their packed size, and the sums of a task take many times that in memory.
     """
-    return lines.repartition("customer_id", "order_id")
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(parts, "customer_id", "order_id")
 
 
 def find_hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01) -> list[str]:

@@ -25,7 +25,7 @@ from tests.test_plans import plan_text
 )
 def test_lines_are_dealt_by_order_after_the_customer_join(spark, medium_dir, build):
     text = plan_text(build(warehouse_from_folder(spark, medium_dir)))
-    assert re.search(r"hashpartitioning\(customer_id#\d+, order_id#\d+, \d+\), REPARTITION_BY_COL", text)
+    assert re.search(r"hashpartitioning\(customer_id#\d+, order_id#\d+, \d+\), REPARTITION_BY_NUM", text)
 
 
 def test_copies_are_counted_after_lines_are_dealt_out(spark):
